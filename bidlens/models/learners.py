@@ -20,7 +20,6 @@ applied with an Arrow-batched pandas UDF (a matrix product per batch).
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -33,6 +32,8 @@ from pyspark.sql.functions import pandas_udf
 
 from bidlens.models.calibration import SigmoidMap, fit_sigmoid
 from bidlens.schema import LABEL
+from bidlens.sources import fs
+from bidlens.sources.fs import join
 
 FEATURES = "features"
 WEIGHT = "weight"
@@ -181,13 +182,17 @@ class KernelSvmLearner:
     probabilities. ``gamma`` None means 1 / number of features. The hinge
     objective C * sum(w * loss) + |beta|^2 / 2 maps to LinearSVC's
     regParam = 1 / (C * sum(w)). Platt scaling is fitted on held-out margins
-    from ``platt_folds`` internal folds, or on training margins when 0."""
+    from ``platt_folds`` internal folds, or on training margins when 0;
+    ``probability=False`` skips it for members whose margin is calibrated
+    afterwards."""
     c: float = 1.0
     gamma: float | None = None
     n_components: int = 300
     weighting: str | None = None
     platt_folds: int = 3
     max_iter: int = 100
+    tol: float = 1e-4
+    probability: bool = True
     seed: int = 1234
 
     def _fmap(self, n_in: int) -> FourierMap:
@@ -198,7 +203,7 @@ class KernelSvmLearner:
         total_w = data.agg(F.sum(WEIGHT)).collect()[0][0] or 1.0
         svc = LinearSVC(featuresCol=zcol, labelCol=LABEL, weightCol=WEIGHT,
                         regParam=1.0 / (self.c * total_w), standardization=False,
-                        maxIter=self.max_iter, tol=1e-6)
+                        maxIter=self.max_iter, tol=self.tol)
         return svc.fit(data)
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
@@ -206,7 +211,12 @@ class KernelSvmLearner:
         fmap = self._fmap(n_in)
         data = _with_weight(train, self.weighting, n_other, sample_weight)
         data = fmap.transform(data, FEATURES, "_z")
+        data = data.checkpoint()
         model = self._fit_linear(data, "_z")
+        if not self.probability:
+            # Margin-only use (a calibrator reads the margin): the logistic of
+            # the margin stands in for a fitted probability.
+            return SvmScorer(fmap, model, SigmoidMap(-1.0, 0.0))
         if self.platt_folds and self.platt_folds > 1:
             part = F.pmod(F.xxhash64(F.col("bidder_id"), F.lit(self.seed)), F.lit(self.platt_folds))
             data = data.withColumn("_pf", part)
@@ -312,26 +322,24 @@ class AdaBoostLearner:
         return AdaBoostScorer(members)
 
     def _save_round(self, spark, r: int, cur: DataFrame, m: SvmScorer) -> DataFrame:
-        path = os.path.join(self.state_dir, f"round_{r:03d}")
-        cur.write.mode("overwrite").parquet(os.path.join(path, "weights"))
-        m.model.write().overwrite().save(os.path.join(path, "svm"))
+        path = join(self.state_dir, f"round_{r:03d}")
+        cur.write.mode("overwrite").parquet(join(path, "weights"))
+        m.model.write().overwrite().save(join(path, "svm"))
         meta = {"a": m.platt.a, "b": m.platt.b, "seed": self.base.seed + r}
-        with open(os.path.join(path, "round.json"), "w") as fh:
-            json.dump(meta, fh)
-        return spark.read.parquet(os.path.join(path, "weights"))
+        fs.write_text(spark, join(path, "round.json"), json.dumps(meta))
+        return spark.read.parquet(join(path, "weights"))
 
     def _resume(self, spark, train: DataFrame, cur: DataFrame):
         from pyspark.ml.classification import LinearSVCModel
         members = []
         r = 0
         n_in = len(train.select(FEATURES).first()[0])
-        while os.path.exists(os.path.join(self.state_dir, f"round_{r:03d}", "round.json")):
-            path = os.path.join(self.state_dir, f"round_{r:03d}")
-            with open(os.path.join(path, "round.json")) as fh:
-                meta = json.load(fh)
+        while fs.exists(spark, join(self.state_dir, f"round_{r:03d}", "round.json")):
+            path = join(self.state_dir, f"round_{r:03d}")
+            meta = json.loads(fs.read_text(spark, join(path, "round.json")))
             learner = KernelSvmLearner(**{**self.base.__dict__, "seed": meta["seed"]})
             members.append(SvmScorer(learner._fmap(n_in), LinearSVCModel.load(
-                os.path.join(path, "svm")), SigmoidMap(meta["a"], meta["b"])))
-            cur = spark.read.parquet(os.path.join(path, "weights"))
+                join(path, "svm")), SigmoidMap(meta["a"], meta["b"])))
+            cur = spark.read.parquet(join(path, "weights"))
             r += 1
         return r, cur, members

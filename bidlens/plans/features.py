@@ -16,7 +16,7 @@ NULL has no group for it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.operators.activity import (DEFAULT_BUCKET_WIDTH, bidder_activity,
@@ -55,13 +55,16 @@ FEATURE_SETS = {17: FEATURES_17, 46: FEATURES_46, 59: FEATURES_59, 63: FEATURES_
 
 
 def bidder_features(bids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                    with_diversity: bool = True, with_activity: bool = True) -> DataFrame:
+                    with_diversity: bool = True, with_activity: bool = True,
+                    spread: Column | None = None) -> DataFrame:
     """Wide table: one row per bidder with a bid and all 63 feature columns
     (no NULL values). Either branch can be left out when a caller needs only
-    the other one; the bidder list then comes from the remaining branch."""
+    the other one; the bidder list then comes from the remaining branch.
+    ``spread`` overrides the global time spread that scales the gap features
+    (by default computed from ``bids``)."""
     if with_activity:
         activity = bidder_activity(group_activity(bids, "auction", bucket_width),
-                                   time_spread(bids))
+                                   time_spread(bids) if spread is None else spread)
     if not with_diversity:
         return activity
     diversity = diversity_stats(bids, DIMENSIONS, with_time=True)

@@ -13,7 +13,7 @@ import logging
 import os
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -172,7 +172,8 @@ def cross_validated_auc(spark: SparkSession, root: str, learner=None, k: int = 1
     data = model_data(spark, root, 63)
     res = cross_fit(learner or boosting_learner(), data.train, _folds(data, k), None,
                     data.n_other)
-    return res.auc()
+    row = res.auc().collect()[0]
+    return spark.createDataFrame([(row["n_folds"], row["auc"])], "n_folds INT, auc DOUBLE")
 
 
 def model_save_and_rescore(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -227,7 +228,8 @@ def score_svm(spark: SparkSession, root: str) -> DataFrame:
     on all labels, its training accuracy, and the submission."""
     data = model_data(spark, root, 46, None)
     learner = KernelSvmLearner(c=1.0, gamma=1.0 / 46, seed=SEED)
-    res = cross_fit(learner, data.train, _folds(data, 10), None)
+    margin_only = KernelSvmLearner(c=1.0, gamma=1.0 / 46, probability=False, seed=SEED)
+    res = cross_fit(margin_only, data.train, _folds(data, 10), None)
     final = learner.fit(data.train)
     train_scored = final.score(data.train, "t_")
     acc = train_scored.select(F.avg((F.when(F.col("t_prob") > 0.5, 1.0).otherwise(0.0)
@@ -238,17 +240,18 @@ def score_svm(spark: SparkSession, root: str) -> DataFrame:
 
 def score_svm_isotonic(spark: SparkSession, root: str) -> DataFrame:
     return _recipe(spark, root, "score_svm_isotonic", 46, None,
-                   KernelSvmLearner(c=1.0, seed=SEED), "isotonic")
+                   KernelSvmLearner(c=1.0, probability=False, seed=SEED), "isotonic")
 
 
 def score_svm_l2_sigmoid(spark: SparkSession, root: str) -> DataFrame:
     return _recipe(spark, root, "score_svm_l2_sigmoid", 46, "normalize",
-                   KernelSvmLearner(c=1.0, seed=SEED), "sigmoid")
+                   KernelSvmLearner(c=1.0, probability=False, seed=SEED), "sigmoid")
 
 
 def score_svm_weighted(spark: SparkSession, root: str) -> DataFrame:
     return _recipe(spark, root, "score_svm_weighted", 59, "standardize",
-                   KernelSvmLearner(c=1.0, gamma=0.1, weighting="auto", seed=SEED), "isotonic")
+                   KernelSvmLearner(c=1.0, gamma=0.1, weighting="auto", probability=False,
+                                    seed=SEED), "isotonic")
 
 
 def score_weighted_boosting(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +272,8 @@ def score_bagged_boosting(spark: SparkSession, root: str) -> DataFrame:
 def score_blend(spark: SparkSession, root: str) -> DataFrame:
     data = model_data(spark, root, 59, "standardize")
     folds = _folds(data, 10)
-    learners = [KernelSvmLearner(c=1.0, gamma=0.1, weighting="auto", seed=SEED),
+    learners = [KernelSvmLearner(c=1.0, gamma=0.1, weighting="auto", probability=False,
+                                 seed=SEED),
                 forest_learner(), boosting_learner()]
     results = run_parallel(lambda lr: cross_fit(lr, data.train, folds, "isotonic", data.n_other),
                            learners, workers=3)
