@@ -169,19 +169,38 @@ def polynomial_terms(features: list[str]) -> list[tuple[str, tuple[str, ...]]]:
     return terms
 
 
-def polynomial_long(wide: DataFrame, features: list[str]) -> DataFrame:
-    """(bidder_id, term, value) for every degree-2 term, generated row-locally
-    with one ``inline`` over an array of (term, value) structs."""
-    structs = []
+def polynomial_pairs(features: list[str]) -> list[tuple[str, int, int]]:
+    """(term, i, j) with 1-based positions into [1.0, x_1, ..., x_d]: the
+    term's value is v[i] * v[j], where position 1 is the constant 1."""
+    index = {c: k + 2 for k, c in enumerate(features)}
+    out = []
     for name, parts in polynomial_terms(features):
         if not parts:
-            value = F.lit(1.0)
+            out.append((name, 1, 1))
         elif len(parts) == 1:
-            value = F.col(parts[0]).cast("double")
+            out.append((name, index[parts[0]], 1))
         else:
-            value = F.col(parts[0]).cast("double") * F.col(parts[1]).cast("double")
-        structs.append(F.struct(F.lit(name).alias("term"), value.alias("value")))
-    return wide.select(ENTITY, F.inline(F.array(*structs)))
+            out.append((name, index[parts[0]], index[parts[1]]))
+    return out
+
+
+def polynomial_array(features: list[str]):
+    """(term names, Column array of term values) for the degree-2 expansion,
+    built as one ``transform`` over a literal array of index pairs so the
+    expression stays small whatever the number of terms."""
+    pairs = polynomial_pairs(features)
+    base = F.array(F.lit(1.0), *[F.col(c).cast("double") for c in features])
+    lit_pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for _, i, j in pairs])
+    values = F.transform(lit_pairs, lambda p: F.element_at(base, p["i"]) * F.element_at(base, p["j"]))
+    return [t for t, _, _ in pairs], values
+
+
+def polynomial_long(wide: DataFrame, features: list[str]) -> DataFrame:
+    """(bidder_id, term, value) for every degree-2 term, generated row-locally
+    by zipping the literal term names with the computed values."""
+    names, values = polynomial_array(features)
+    terms = F.array(*[F.lit(n) for n in names])
+    return wide.select(ENTITY, F.inline(F.arrays_zip(terms.alias("term"), values.alias("value"))))
 
 
 def polynomial_vector_columns(wide: DataFrame, features: list[str], prefix: str = "") -> DataFrame:

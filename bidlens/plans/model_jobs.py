@@ -26,7 +26,7 @@ from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
 from bidlens.plans.features import (FEATURE_SETS, feature_set, l2_normalize, materialize,
-                                    polynomial_terms, standardize)
+                                    polynomial_array, standardize)
 from bidlens.plans.log_jobs import stratified_fold_ids
 from bidlens.schema import ENTITY, EVENT_ID, LABEL
 from bidlens.session import new_run_dir
@@ -71,19 +71,9 @@ def model_data(spark: SparkSession, root: str, n_features: int = 63,
 
 def poly_vectors(z: DataFrame, cols: list[str]) -> DataFrame:
     """Degree-2 expansion (bias, linear, squares, cross terms) as one vector,
-    built with a single higher-order ``transform`` over index pairs, then
-    standardized per term over all rows (a constant term becomes 0)."""
-    terms = polynomial_terms(cols)
-    index = {c: i + 1 for i, c in enumerate(cols)}
-    pairs = [(0, 0) if not p else (index[p[0]], 0) if len(p) == 1 else (index[p[0]], index[p[1]])
-             for _, p in terms]
-    base = F.concat(F.array(F.lit(1.0)), F.array(*[F.col(c).cast("double") for c in cols]))
-    lit_pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in pairs])
-    expanded = F.transform(lit_pairs, lambda p: F.when(
-        p["j"] == 0, F.element_at(F.col("_z"), p["i"] + 1)).otherwise(
-        F.element_at(F.col("_z"), p["i"] + 1) * F.element_at(F.col("_z"), p["j"] + 1)))
-    vec = (z.select(ENTITY, LABEL, base.alias("_z"))
-           .select(ENTITY, LABEL, array_to_vector(expanded).alias("_poly")))
+    then standardized per term over all rows (a constant term becomes 0)."""
+    _, values = polynomial_array(cols)
+    vec = z.select(ENTITY, LABEL, array_to_vector(values).alias("_poly"))
     scaler = StandardScaler(inputCol="_poly", outputCol="features", withMean=True, withStd=True)
     return scaler.fit(vec).transform(vec).select(ENTITY, LABEL, "features")
 
