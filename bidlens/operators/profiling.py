@@ -131,3 +131,22 @@ def auctions_per_country_stats(bids: DataFrame) -> DataFrame:
     """Mean and population std of distinct auctions per country group; bidders
     without a known country are absent."""
     return nested_distinct_stat(bids, "country", "auction")
+
+
+def shared_address_profile(bids: DataFrame, column: str = "ip") -> DataFrame:
+    """Per bidder: distinct non-NULL addresses used (``n_ips``), how many of
+    them other bidders also used (``n_shared_ips``), and the largest and mean
+    number of bidders per address over the bidder's addresses.
+
+    Counts per address come from the distinct (bidder, address) pairs, so no
+    pair of bidders is ever formed; the join back on the address is a plain
+    equi-join that adaptive execution splits when one address is very common.
+    """
+    pairs = bids.select(ENTITY, column).where(F.col(column).isNotNull()).distinct()
+    per_value = pairs.groupBy(column).agg(F.count(F.lit(1)).alias("_k"))
+    return (pairs.join(per_value, column)
+            .groupBy(ENTITY)
+            .agg(F.count(F.lit(1)).alias("n_ips"),
+                 F.count_if(F.col("_k") > 1).alias("n_shared_ips"),
+                 F.max("_k").alias("max_bidders_per_ip"),
+                 F.avg("_k").alias("mean_bidders_per_ip")))

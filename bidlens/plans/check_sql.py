@@ -481,7 +481,16 @@ SELECT want.bidder_id, coalesce(r.prediction, 0.0) AS prediction
 FROM want LEFT JOIN r USING (bidder_id)
 """
 
+SHARED_ADDRESS_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT bidder_id, ip FROM bids WHERE ip IS NOT NULL),
+k AS (SELECT ip, count(*) AS k FROM p GROUP BY ip)
+SELECT bidder_id, count(*) AS n_ips, count(*) FILTER (WHERE k > 1) AS n_shared_ips,
+       max(k) AS max_bidders_per_ip, avg(k) AS mean_bidders_per_ip
+FROM p JOIN k USING (ip) GROUP BY bidder_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "shared_address_profile": SHARED_ADDRESS_PROFILE_SQL,
     "ip_octets": IP_OCTETS_SQL,
     "zscored_bid_times": ZSCORED_BID_TIMES_SQL,
     "category_codes": CATEGORY_CODES_SQL,

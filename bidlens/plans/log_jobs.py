@@ -125,3 +125,7 @@ def approx_bid_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def late_bid_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.late_bids(read_bids(spark, root))
+
+
+def shared_address_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.shared_address_profile(read_bids(spark, root))
