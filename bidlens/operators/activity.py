@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.schema import ENTITY, EVENT_ID, TIME, TOTALS_COLUMNS
+from bidlens.session import checkpoint_dir
 
 # Width of the time ranges that split one (bidder, auction) group across
 # tasks. Any positive width gives the same result; smaller widths split hot
@@ -51,17 +52,55 @@ def ordered_distinct_bids(bids: DataFrame, group: str = "auction",
             .drop("prev_id", "prev_time"))
 
 
-def boundary_gaps(ordered: DataFrame) -> DataFrame:
-    """Gaps between the last bid of one bucket and the first of the next
-    non-empty bucket of the same group, from a per-bucket summary that is
-    much smaller than the log."""
-    buckets = (ordered.groupBy(ENTITY, "grp", "bucket")
-               .agg(F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time")))
+def bucket_summary(bids: DataFrame, group: str = "auction",
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """One row per (bidder, group, time bucket) from a single pass of the
+    window: distinct bids, non-NULL counts, first and last time, and the
+    count, mean and population variance of the gaps inside the bucket and of
+    the times themselves. Everything later runs on this much smaller table."""
+    ordered = ordered_distinct_bids(bids, group, bucket_width)
+    t = F.col(TIME).cast("double")
+    return ordered.groupBy(ENTITY, "grp", "bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(f"nn_{c}").alias(f"n_{c}") for c in TOTALS_COLUMNS],
+        F.min(TIME).alias("first_time"), F.max(TIME).alias("last_time"),
+        F.count("gap").alias("g_n"), F.avg("gap").alias("g_mean"),
+        F.var_pop("gap").alias("g_var"),
+        F.avg(t).alias("t_mean"), F.var_pop(t).alias("t_var"))
+
+
+def groups_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Merge bucket summaries into one row per (bidder, group): the gap from
+    each bucket's first bid to the previous bucket's last bid is added as one
+    more gap, and gap moments are combined exactly with the parallel
+    (deviation) form of the variance. The window runs over bucket rows only,
+    and the aggregation reuses its partitioning."""
     w = Window.partitionBy(ENTITY, "grp").orderBy("bucket")
-    return (buckets
-            .withColumn("gap", F.col("first_time") - F.lag("last_time").over(w))
-            .where(F.col("gap").isNotNull())
-            .select(ENTITY, "grp", "gap"))
+    whole = Window.partitionBy(ENTITY, "grp")
+    rows = buckets.withColumn("bgap", F.col("first_time") - F.lag("last_time").over(w))
+    cn = F.col("g_n") + F.when(F.col("bgap").isNotNull(), 1).otherwise(0)
+    cs = F.coalesce(F.col("g_n") * F.col("g_mean"), F.lit(0.0)) + \
+        F.coalesce(F.col("bgap").cast("double"), F.lit(0.0))
+    rows = (rows.withColumn("_N", F.sum(cn).over(whole))
+            .withColumn("_S", F.sum(cs).over(whole)))
+    mean = F.when(F.col("_N") > 0, F.col("_S") / F.col("_N"))
+    rows = rows.withColumn("_mean", mean)
+    dev = (F.coalesce(F.col("g_var") * F.col("g_n"), F.lit(0.0))
+           + F.coalesce(F.col("g_n") * (F.col("g_mean") - F.col("_mean")) ** 2, F.lit(0.0))
+           + F.coalesce((F.col("bgap") - F.col("_mean")) ** 2, F.lit(0.0)))
+    return rows.groupBy(ENTITY, "grp").agg(
+        F.sum("n").alias("n_bids"),
+        *[F.sum(f"n_{c}").alias(f"n_{c}") for c in TOTALS_COLUMNS],
+        F.first("_N").alias("n_gaps"), F.first("_mean").alias("gap_mean"),
+        F.when(F.first("_N") > 0, F.sqrt(F.sum(dev) / F.first("_N"))).alias("gap_std"))
+
+
+def spread_from_buckets(buckets: DataFrame) -> Column:
+    """Population std of time over all distinct bids, combined from the
+    bucket moments (exact parallel form), as a scalar subquery."""
+    mean = buckets.select(F.sum(F.col("n") * F.col("t_mean")) / F.sum("n")).scalar()
+    m2 = F.sum(F.col("n") * F.col("t_var") + F.col("n") * (F.col("t_mean") - mean) ** 2)
+    return buckets.select(F.sqrt(m2 / F.sum("n"))).scalar()
 
 
 def group_activity(bids: DataFrame, group: str = "auction",
@@ -69,20 +108,18 @@ def group_activity(bids: DataFrame, group: str = "auction",
     """One row per (bidder, group value), NULL group included: distinct bid
     count, non-NULL counts of the totals columns, and the count, mean and
     population std of the time gaps between consecutive distinct bids."""
-    ordered = ordered_distinct_bids(bids, group, bucket_width)
-    per_bid = ordered.select(
-        ENTITY, "grp", "gap", F.lit(1).cast("long").alias("one"),
-        *[F.col(f"nn_{c}") for c in TOTALS_COLUMNS])
-    edges = boundary_gaps(ordered).select(
-        ENTITY, "grp", "gap", F.lit(0).cast("long").alias("one"),
-        *[F.lit(0).cast("long").alias(f"nn_{c}") for c in TOTALS_COLUMNS])
-    return (per_bid.unionByName(edges)
-            .groupBy(ENTITY, "grp")
-            .agg(F.sum("one").alias("n_bids"),
-                 *[F.sum(f"nn_{c}").alias(f"n_{c}") for c in TOTALS_COLUMNS],
-                 F.count("gap").alias("n_gaps"),
-                 F.avg("gap").alias("gap_mean"),
-                 F.stddev_pop("gap").alias("gap_std")))
+    return activity_with_spread(bids, group, bucket_width)[0]
+
+
+def activity_with_spread(bids: DataFrame, group: str = "auction",
+                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> tuple[DataFrame, Column]:
+    """``group_activity`` and the global time spread over distinct bids, both
+    from one checkpointed bucket summary, so the log is scanned, shuffled and
+    windowed once."""
+    buckets = bucket_summary(bids, group, bucket_width)
+    checkpoint_dir(buckets.sparkSession)
+    buckets = buckets.checkpoint()
+    return groups_from_buckets(buckets), spread_from_buckets(buckets)
 
 
 def time_spread(bids: DataFrame) -> Column:
@@ -114,7 +151,9 @@ def bidder_activity(groups: DataFrame, spread: Column) -> DataFrame:
         F.stddev_pop(in_groups(inner_mean)).alias("std_of_gap_means_raw"),
         F.stddev_pop(in_groups(inner_std)).alias("std_of_gap_stds_raw"),
     )
-    scale = F.when(spread.isNull() | (spread == 0), F.lit(None)).otherwise(spread)
+    # The spread is referenced once, so its subquery is planned once.
+    agg = agg.withColumn("_spread", spread)
+    scale = F.when(F.col("_spread") == 0, F.lit(None)).otherwise(F.col("_spread"))
     gap_cols = ["mean_of_gap_means", "mean_of_gap_stds", "std_of_gap_means", "std_of_gap_stds"]
     return agg.select(
         ENTITY, "total_bids", *[f"n_{c}" for c in TOTALS_COLUMNS],

@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.operators.activity import (DEFAULT_BUCKET_WIDTH, bidder_activity,
-                                        group_activity, time_spread)
+from bidlens.operators.activity import (DEFAULT_BUCKET_WIDTH, activity_with_spread,
+                                        bidder_activity)
 from bidlens.operators.diversity import diversity_stats, pair_columns, pair_feature_names
 from bidlens.schema import DIMENSIONS, ENTITY, LABEL, TOTALS_COLUMNS
 from bidlens.session import checkpoint_dir
@@ -63,8 +63,8 @@ def bidder_features(bids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
     ``spread`` overrides the global time spread that scales the gap features
     (by default computed from ``bids``)."""
     if with_activity:
-        activity = bidder_activity(group_activity(bids, "auction", bucket_width),
-                                   time_spread(bids) if spread is None else spread)
+        groups, own_spread = activity_with_spread(bids, "auction", bucket_width)
+        activity = bidder_activity(groups, own_spread if spread is None else spread)
     if not with_diversity:
         return activity
     diversity = diversity_stats(bids, DIMENSIONS, with_time=True)
