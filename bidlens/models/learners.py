@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from bidlens.models.calibration import SigmoidMap, fit_sigmoid
+from bidlens.models.parallel import fit_slot, run_parallel
 from bidlens.schema import LABEL
 from bidlens.sources import fs
 from bidlens.sources.fs import join
@@ -108,7 +109,8 @@ class ForestLearner:
         rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
                                     numTrees=self.num_trees, featureSubsetStrategy=self.subset,
                                     maxDepth=self.max_depth, seed=self.seed)
-        return TreeScorer(rf.fit(data), has_margin=False)
+        with fit_slot():
+            return TreeScorer(rf.fit(data), has_margin=False)
 
 
 @dataclass
@@ -126,7 +128,8 @@ class BoostingLearner:
         gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
                             maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step,
                             featureSubsetStrategy=self.subset, seed=self.seed)
-        return TreeScorer(gbt.fit(data), has_margin=True)
+        with fit_slot():
+            return TreeScorer(gbt.fit(data), has_margin=True)
 
 
 @dataclass
@@ -204,7 +207,8 @@ class KernelSvmLearner:
         svc = LinearSVC(featuresCol=zcol, labelCol=LABEL, weightCol=WEIGHT,
                         regParam=1.0 / (self.c * total_w), standardization=False,
                         maxIter=self.max_iter, tol=self.tol)
-        return svc.fit(data)
+        with fit_slot():
+            return svc.fit(data)
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
         n_in = len(train.select(FEATURES).first()[0])
@@ -260,7 +264,6 @@ class BaggingLearner:
     seed: int = 1234
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
-        from bidlens.models.parallel import run_parallel
         def one(i):
             sample = train.sample(withReplacement=True, fraction=1.0, seed=self.seed + i)
             return self.base.fit(sample, sample_weight, n_other)
