@@ -181,3 +181,30 @@ def test_histogram_constant_scores(spark):
     rows = score_histogram(df).orderBy("bin").collect()
     assert len(rows) == 10 and sum(r["n"] for r in rows) == 4
     assert rows[0]["bin_lo"] == pytest.approx(-0.2) and rows[-1]["bin_hi"] == pytest.approx(0.8)
+
+
+def test_sessions_match_brute_force(spark):
+    from bidlens.streaming.jobs import bid_sessions
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["a", "b", "hot", "hot"]), "x", "m", "d", rng.randrange(0, 5000), "us",
+             "1.1.1.1", "u") for i in range(600)]
+    rows += rows[:20]
+    distinct = {r[0]: r for r in rows}
+    df = spark.createDataFrame(rows, BID_SCHEMA)
+    for gap in (3, 100):
+        exp = []
+        for b in {r[1] for r in distinct.values()}:
+            ts = sorted(r[5] for r in distinct.values() if r[1] == b)
+            start = prev = ts[0]
+            n = 1
+            for t in ts[1:]:
+                if t - prev > gap:
+                    exp.append((b, start, prev, n))
+                    start, n = t, 0
+                n += 1
+                prev = t
+            exp.append((b, start, prev, n))
+        for width in (7, 10**6):
+            got = sorted(tuple(r) for r in bid_sessions(df, gap, width).select(
+                "bidder_id", "session_start", "session_end", "n_bids").collect())
+            assert got == sorted(exp), (gap, width)
