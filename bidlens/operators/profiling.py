@@ -65,14 +65,18 @@ def preview_bids(bids: DataFrame, n: int = 5) -> DataFrame:
     return bids.select(*BID_COLUMNS).dropDuplicates([EVENT_ID]).orderBy(EVENT_ID).limit(n)
 
 
-def approx_bidder_diversity(bids: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-NULL auctions, devices,
-    countries, addresses and referrers per bidder. Sketches merge map-side,
-    so a heavy bidder costs one small sketch per task."""
+def approx_bidder_diversity(bids: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Sketch estimates of distinct non-NULL auctions, devices, countries,
+    addresses and referrers per bidder, with Spark's DataSketches HLL
+    aggregate: small counts are kept as an exact coupon list, large ones as
+    a 2^k-bucket sketch (relative std error about 1.04 / 2^(k/2)). Sketches
+    merge map-side, so a heavy bidder costs one small sketch per task."""
     spec = [("auction", "approx_auctions"), ("device", "approx_devices"),
             ("country", "approx_countries"), ("ip", "approx_ips"), ("url", "approx_urls")]
-    return bids.groupBy(ENTITY).agg(
-        *[F.approx_count_distinct(c, rsd).cast("double").alias(a) for c, a in spec])
+    agg = bids.groupBy(ENTITY).agg(
+        *[F.hll_sketch_agg(F.col(c), lg_config_k).alias(a) for c, a in spec])
+    return agg.select(ENTITY, *[F.coalesce(F.hll_sketch_estimate(a).cast("double"), F.lit(0.0))
+                                .alias(a) for _, a in spec])
 
 
 def approx_bid_count_quantiles(bids: DataFrame, qs: tuple[float, ...] = (0.5, 0.9, 0.99),
