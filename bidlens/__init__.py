@@ -1,0 +1 @@
+"""bidlens: per-bidder behaviour features, models and scoring on Spark."""
