@@ -45,19 +45,28 @@ def pair_columns(dims: list[str] = DIMENSIONS) -> list[str]:
     return cols
 
 
-def _directions(dims: list[str], with_time: bool, with_pairs: bool = True):
+def _directions(dims: list[str], with_time: bool, with_pairs: bool = True,
+                group_dims: list[str] | None = None):
     """(unordered pair id, column a, column b or None for time) and the map from
-    direction id to (group column, counted column)."""
+    direction id to (group column, counted column). ``group_dims`` limits the
+    grouping columns (and so the pairs that need forming)."""
+    groups = set(group_dims or dims)
     pairs = []
     directions = {}
     if with_pairs:
         for pid, (a, b) in enumerate(combinations(dims, 2)):
+            if a not in groups and b not in groups:
+                continue
             pairs.append((pid, a, b))
-            directions[2 * pid] = (a, b)
-            directions[2 * pid + 1] = (b, a)
+            if a in groups:
+                directions[2 * pid] = (a, b)
+            if b in groups:
+                directions[2 * pid + 1] = (b, a)
     if with_time:
         base = len(dims) * (len(dims) - 1) // 2
         for k, d in enumerate(dims):
+            if d not in groups:
+                continue
             pid = base + k
             pairs.append((pid, d, None))
             directions[2 * pid] = (d, TIME)
@@ -65,11 +74,12 @@ def _directions(dims: list[str], with_time: bool, with_pairs: bool = True):
 
 
 def group_value_counts(bids: DataFrame, dims: list[str] = DIMENSIONS,
-                       with_time: bool = True, with_pairs: bool = True) -> tuple[DataFrame, dict]:
+                       with_time: bool = True, with_pairs: bool = True,
+                       group_dims: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Long table (bidder_id, direction, key, n): for each direction (f1, f2),
     each bidder's non-NULL f1 value ``key`` and the number ``n`` of distinct
     f2 values among those bids. Returns the table and the direction map."""
-    pairs, directions = _directions(dims, with_time, with_pairs)
+    pairs, directions = _directions(dims, with_time, with_pairs, group_dims)
     null_str = F.lit(None).cast("string")
     null_long = F.lit(None).cast("long")
     structs = []
@@ -98,7 +108,7 @@ def _name(f1: str, f2: str) -> str:
 
 def diversity_stats(bids: DataFrame, dims: list[str] = DIMENSIONS, with_time: bool = True,
                     reducers: dict[str, Callable[[Column], Column]] | None = None,
-                    with_pairs: bool = True) -> DataFrame:
+                    with_pairs: bool = True, group_dims: list[str] | None = None) -> DataFrame:
     """Per bidder with at least one group: ``<f2>_per_<f1>_<stat>`` and
     ``distinct_times_per_<f1>_<stat>`` for every direction, where ``stat`` runs
     over ``reducers`` (default mean and population std). Directions for which
@@ -108,7 +118,7 @@ def diversity_stats(bids: DataFrame, dims: list[str] = DIMENSIONS, with_time: bo
     plug in other statistics, including a grouped-aggregate pandas UDF.
     """
     reducers = reducers or {"mean": F.avg, "std": F.stddev_pop}
-    counts, directions = group_value_counts(bids, dims, with_time, with_pairs)
+    counts, directions = group_value_counts(bids, dims, with_time, with_pairs, group_dims)
     aggs = []
     for d, (f1, f2) in sorted(directions.items()):
         n_d = F.when(F.col("direction") == d, F.col("n"))

@@ -56,7 +56,8 @@ FEATURE_SETS = {17: FEATURES_17, 46: FEATURES_46, 59: FEATURES_59, 63: FEATURES_
 
 def bidder_features(bids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
                     with_diversity: bool = True, with_activity: bool = True,
-                    spread: Column | None = None) -> DataFrame:
+                    spread: Column | None = None, group_dims: list[str] | None = None,
+                    with_time: bool = True) -> DataFrame:
     """Wide table: one row per bidder with a bid and all 63 feature columns
     (no NULL values). Either branch can be left out when a caller needs only
     the other one; the bidder list then comes from the remaining branch.
@@ -67,7 +68,7 @@ def bidder_features(bids: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH,
         activity = bidder_activity(groups, own_spread if spread is None else spread)
     if not with_diversity:
         return activity
-    diversity = diversity_stats(bids, DIMENSIONS, with_time=True)
+    diversity = diversity_stats(bids, DIMENSIONS, with_time=with_time, group_dims=group_dims)
     div_cols = [c for c in diversity.columns if c != ENTITY]
     if not with_activity:
         base = bids.select(ENTITY).where(F.col(ENTITY).isNotNull()).distinct()
@@ -93,9 +94,12 @@ def feature_set(bids: DataFrame, labelled: DataFrame, n_features: int,
     """Wide labelled feature set with 17, 46, 59 or 63 columns in their
     listed order: bidder_id, outcome, features."""
     cols = FEATURE_SETS[n_features]
-    needs_activity = any(c in cols for c in TOTALS_BLOCK_COLUMNS + GAP_COLUMNS
-                         + BIDS_PER_AUCTION_COLUMNS + TOTAL_BIDS_COLUMNS)
-    wide = bidder_features(bids, bucket_width, with_diversity=True, with_activity=needs_activity)
+    if n_features == 17:
+        # Only groups by auction and by country, and no distinct-time counts.
+        wide = bidder_features(bids, bucket_width, group_dims=["auction", "country"],
+                               with_time=False)
+    else:
+        wide = bidder_features(bids, bucket_width)
     return attach_labels(wide, labelled).select(ENTITY, LABEL, *cols)
 
 

@@ -25,6 +25,7 @@ from bidlens.models.learners import (AdaBoostLearner, BaggingLearner, BoostingLe
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
+from bidlens.operators.evaluation import binary_auc
 from bidlens.plans.features import (FEATURE_SETS, feature_set, l2_normalize, materialize,
                                     polynomial_array, standardize)
 from bidlens.plans.log_jobs import stratified_fold_ids
@@ -328,9 +329,16 @@ def score_event_level(spark: SparkSession, root: str) -> DataFrame:
                       .join(labelled.select(ENTITY, LABEL), ENTITY, "left")
                       .select(EVENT_ID, ENTITY, LABEL, to_sparse("e").alias("features")))
     train = vec.where(F.col(LABEL).isNotNull())
-    model = ForestLearner(num_trees=10, subset="sqrt", weighting=None, max_depth=10,
-                          seed=SEED).fit(train)
+    forest = ForestLearner(num_trees=10, subset="sqrt", weighting=None, max_depth=10, seed=SEED)
+    # Held-out check: a fifth of the labelled bidders (by key hash, so all of
+    # a bidder's bids fall on one side) is scored by a forest fitted on the rest.
+    held = F.pmod(F.xxhash64(F.col(ENTITY), F.lit(SEED)), F.lit(5)) == 0
+    probe = forest.fit(train.where(~held)).score(train.where(held), "h_")
+    per_bidder = probe.groupBy(ENTITY).agg(F.avg("h_prob").alias("score"),
+                                           F.first(LABEL).alias("label"))
+    report = {"held_out_bidder_auc": binary_auc(per_bidder)}
+    model = forest.fit(train)
     others = vec.where(F.col(LABEL).isNull())
     per_bid = model.score(others, "s_")
     scores = per_bid.groupBy(ENTITY).agg(F.avg("s_prob").alias("prediction"))
-    return _submission(spark, root, scores, "score_event_level")
+    return _submission(spark, root, scores, "score_event_level", report)
