@@ -208,3 +208,13 @@ def test_sessions_match_brute_force(spark):
             got = sorted(tuple(r) for r in bid_sessions(df, gap, width).select(
                 "bidder_id", "session_start", "session_end", "n_bids").collect())
             assert got == sorted(exp), (gap, width)
+
+
+def test_polynomial_terms_and_values(spark):
+    from bidlens.plans.features import FEATURES_59, polynomial_long, polynomial_terms
+    assert len(polynomial_terms(FEATURES_63)) == 2080
+    assert len(polynomial_terms(FEATURES_59)) == 1830
+    df = spark.createDataFrame([("e", 2.0, -1.0, 3.0)], "bidder_id STRING, a DOUBLE, b DOUBLE, c DOUBLE")
+    got = dict((r["term"], r["value"]) for r in polynomial_long(df, ["a", "b", "c"]).collect())
+    assert got == {"1": 1.0, "a": 2.0, "b": -1.0, "c": 3.0, "a*a": 4.0, "a*b": -2.0, "a*c": 6.0,
+                   "b*b": 1.0, "b*c": -3.0, "c*c": 9.0}
