@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidlens.operators.ranking import running_totals
+
 GRID_POINTS = 100
 
 
@@ -23,24 +25,21 @@ def curve_points(pairs: DataFrame) -> DataFrame:
     """Per kept fold (both classes present) and distinct score: cumulative
     true and false positives at threshold >= score (tp, fp), the previous
     point's counts (tp0, fp0; the origin for the highest score) and the
-    fold's totals P and N."""
+    fold's totals P and N. Running counts use distributed prefix sums, so a
+    large fold is not funnelled through one task."""
     per_score = pairs.groupBy("fold", "score").agg(
         F.count_if(F.col("label") == 1.0).alias("pos"),
         F.count_if(F.col("label") != 1.0).alias("neg"))
-    order = Window.partitionBy("fold").orderBy(F.col("score").desc())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("fold")
-    pts = per_score.select(
-        "fold", "score",
-        F.sum("pos").over(running).alias("tp"),
-        F.sum("neg").over(running).alias("fp"),
-        F.sum("pos").over(whole).alias("P"),
-        F.sum("neg").over(whole).alias("N"))
-    pts = pts.where((F.col("P") > 0) & (F.col("N") > 0))
-    return pts.select(
-        "*",
-        F.coalesce(F.lag("tp").over(order), F.lit(0)).alias("tp0"),
-        F.coalesce(F.lag("fp").over(order), F.lit(0)).alias("fp0"))
+    totals = per_score.groupBy("fold").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) \
+        .where((F.col("P") > 0) & (F.col("N") > 0))
+    kept = per_score.join(totals.select("fold"), "fold", "left_semi")
+    run = running_totals(kept, ["fold"], [F.col("score").desc()], ["pos", "neg"])
+    # The totals table has one row per fold (the number of folds is a parameter).
+    return (run.join(F.broadcast(totals), "fold")
+            .select("fold", "score",
+                    F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"), "P", "N",
+                    (F.col("cum_pos") - F.col("pos")).alias("tp0"),
+                    (F.col("cum_neg") - F.col("neg")).alias("fp0")))
 
 
 def roc_curve(pairs: DataFrame) -> DataFrame:

@@ -47,3 +47,33 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order_cols: list[str
     out = ranged.join(F.broadcast(counts), ["_pid", *group_cols])
     out = out.withColumn(position, (F.col("_offset") + F.col("_idx") - F.col("_first")).cast("long"))
     return out.drop("_pid", "_idx", "_first", "_n", "_offset")
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order: list, sum_cols: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``cum_<c>`` for each of ``sum_cols``: the running sum in ``order``
+    (Column sort expressions, ties kept apart only if ``order`` separates
+    them) within each ``group_cols`` group, from the first row up to and
+    including the current one. Same scheme as ``ordered_positions``: local
+    running sums inside range partitions plus a small table of per-partition
+    totals for the earlier partitions."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols] + list(order)
+    ranged = (df.repartitionByRange(n, *keys)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    w = (Window.partitionBy("_pid", *group_cols).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.select("*", *[F.sum(c).over(w).alias(f"_l_{c}") for c in sum_cols])
+    totals = ranged.groupBy("_pid", *group_cols).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    wp = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()) \
+        .orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *group_cols, *[
+        F.coalesce(F.sum(f"_t_{c}").over(wp), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    # One row per (range partition, group): bounded by partitions x groups.
+    out = local.join(F.broadcast(offsets), ["_pid", *group_cols])
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.col(f"_l_{c}"))
+    return out.drop("_pid", *[f"_l_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
