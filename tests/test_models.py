@@ -103,3 +103,12 @@ def test_adaboost_resumes_after_stop(spark, planted):
     pr = [r[0] for r in resumed.score(test, "s_").orderBy("bidder_id").select("s_prob").collect()]
     pf = [r[0] for r in fresh.score(test, "s_").orderBy("bidder_id").select("s_prob").collect()]
     assert np.allclose(pr, pf, atol=1e-6)
+
+
+def test_save_reload_job_scores_every_wanted_bidder(spark, data_dir):
+    from bidlens.plans import model_jobs, score_jobs
+    root = os.path.join(data_dir, "sf0.001")
+    got = {r[0]: r[1] for r in model_jobs.model_save_and_rescore(spark, root).collect()}
+    wanted = {r[0] for r in score_jobs.write_submission(spark, root).collect()}
+    assert set(got) == wanted
+    assert all(0.0 <= p <= 1.0 for p in got.values())
