@@ -33,7 +33,7 @@ def roster_without_bids(bids: DataFrame, labelled: DataFrame, scoring: DataFrame
     roster = (labelled.select(ENTITY, F.lit("labelled").alias("roster"))
               .unionByName(scoring.select(ENTITY, F.lit("scoring").alias("roster")))
               .groupBy(ENTITY).agg(F.min("roster").alias("roster")))
-    return roster.join(bids.select(ENTITY), ENTITY, "left_anti")
+    return roster.join(bidders_with_bids(bids), ENTITY, "left_anti")
 
 
 def labelled_bid_rows(bids: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -50,9 +50,10 @@ def complete_predictions(scores: DataFrame, bids: DataFrame, labelled: DataFrame
     (bidders in neither roster included) and every scoring-roster bidder
     without bids; prediction from ``scores`` (bidder_id, prediction) or 0.0.
     """
-    to_score = bidders_with_bids(bids).join(labelled.select(ENTITY), ENTITY, "left_anti")
+    active = bidders_with_bids(bids)
+    to_score = active.join(labelled.select(ENTITY), ENTITY, "left_anti")
     no_bids = (scoring.select(ENTITY).dropDuplicates([ENTITY])
-               .join(bids.select(ENTITY), ENTITY, "left_anti"))
+               .join(active, ENTITY, "left_anti"))
     wanted = to_score.unionByName(no_bids).dropDuplicates([ENTITY])
     scored = scores.select(ENTITY, "prediction").dropDuplicates([ENTITY])
     return (wanted.join(scored, ENTITY, "left")
