@@ -14,7 +14,8 @@ import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +73,19 @@ def model_data(spark: SparkSession, root: str, n_features: int = 63,
 
 def poly_vectors(z: DataFrame, cols: list[str]) -> DataFrame:
     """Degree-2 expansion (bias, linear, squares, cross terms) as one vector,
-    then standardized per term over all rows (a constant term becomes 0)."""
-    _, values = polynomial_array(cols)
+    then z-scored per term over all rows with the population std (a constant
+    term becomes 0). MLlib's scaler divides by the sample std, so its output
+    is rescaled by sqrt(n / (n - 1))."""
+    names, values = polynomial_array(cols)
     vec = z.select(ENTITY, LABEL, array_to_vector(values).alias("_poly"))
-    scaler = StandardScaler(inputCol="_poly", outputCol="features", withMean=True, withStd=True)
-    return scaler.fit(vec).transform(vec).select(ENTITY, LABEL, "features")
+    model = StandardScaler(inputCol="_poly", outputCol="_scaled", withMean=True,
+                           withStd=True).fit(vec)
+    n = vec.count()
+    factor = (n / (n - 1)) ** 0.5 if n > 1 else 1.0
+    scaled = model.transform(vec)
+    rescale = ElementwiseProduct(scalingVec=DenseVector([factor] * len(names)),
+                                 inputCol="_scaled", outputCol="features")
+    return rescale.transform(scaled).select(ENTITY, LABEL, "features")
 
 
 def _folds(data: ModelData, k: int = 10) -> DataFrame:
