@@ -236,7 +236,8 @@ class KernelSvmLearner:
         else:
             margins = SvmScorer(fmap, model, SigmoidMap(0.0, 0.0)).margin_only(
                 data.drop("_z"), "_m").select("_m", LABEL)
-        platt = fit_sigmoid(margins, "_m", LABEL)
+        # Platt scaling inside a model needs only a few digits of (a, b).
+        platt = fit_sigmoid(margins, "_m", LABEL, max_iter=100, tol=1e-8)
         return SvmScorer(fmap, model, platt)
 
 
