@@ -337,16 +337,19 @@ def score_event_level(spark: SparkSession, root: str) -> DataFrame:
     vec = materialize(grouped.join(owners, EVENT_ID)
                       .join(labelled.select(ENTITY, LABEL), ENTITY, "left")
                       .select(EVENT_ID, ENTITY, LABEL, to_sparse("e").alias("features")))
-    train = vec.where(F.col(LABEL).isNotNull())
+    # Each labelled bidder weighs the same in total, however many bids it placed.
+    per_bidder_n = vec.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("_nb"))
+    train = (vec.where(F.col(LABEL).isNotNull()).join(per_bidder_n, ENTITY)
+             .withColumn("_bw", 1.0 / F.col("_nb")))
     forest = ForestLearner(num_trees=10, subset="sqrt", weighting=None, max_depth=10, seed=SEED)
     # Held-out check: a fifth of the labelled bidders (by key hash, so all of
     # a bidder's bids fall on one side) is scored by a forest fitted on the rest.
     held = F.pmod(F.xxhash64(F.col(ENTITY), F.lit(SEED)), F.lit(5)) == 0
-    probe = forest.fit(train.where(~held)).score(train.where(held), "h_")
+    probe = forest.fit(train.where(~held), "_bw").score(train.where(held), "h_")
     per_bidder = probe.groupBy(ENTITY).agg(F.avg("h_prob").alias("score"),
                                            F.first(LABEL).alias("label"))
     report = {"held_out_bidder_auc": binary_auc(per_bidder)}
-    model = forest.fit(train)
+    model = forest.fit(train, "_bw")
     others = vec.where(F.col(LABEL).isNull())
     per_bid = model.score(others, "s_")
     scores = per_bid.groupBy(ENTITY).agg(F.avg("s_prob").alias("prediction"))
