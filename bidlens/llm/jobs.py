@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.llm.overlap import benchmark_overlap
 from bidlens.llm.packing import pack_documents
+from bidlens.llm.privacy import KINDS, sanitize
+from bidlens.llm.quality import fit_quality, score_quality
 from bidlens.llm.simhash import near_duplicates
+from bidlens.llm.toxicity import learn_lexicon, score_toxicity
 from bidlens.sources.tables import read_table
 
 
@@ -26,6 +29,37 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def held_out() -> Column:
+    """Marks the fifth of the documents whose labels no model learns from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability of good quality and the verdict at 0.3."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = fit_quality(docs, read_table(spark, root, "labels").where(~held_out()))
+    return (score_quality(docs, model)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability of being toxic and the verdict at 0.5."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    lexicon = learn_lexicon(docs, read_table(spark, root, "labels").where(~held_out()))
+    return (score_toxicity(docs, lexicon)
+            .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: counts of personal data by kind, a digest of where it
+    stands, and all spans, those of disclosing terms included."""
+    found = sanitize(read_table(spark, root, "documents").select("doc_id", "text"))
+    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in KINDS],
+                        F.sha2(joined(of(KINDS)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, how many lie in passages of ten or more words
     shared with benchmark items, and which items those are."""
