@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm.overlap import benchmark_overlap
 from bidlens.llm.packing import pack_documents
+from bidlens.llm.pitman_yor import score_texts
 from bidlens.llm.privacy import KINDS, sanitize
 from bidlens.llm.quality import fit_quality, score_quality
 from bidlens.llm.simhash import near_duplicates
@@ -50,6 +51,14 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its log probability under a language model learned from
+    six sevenths of the documents, and under plain word counts."""
+    rest = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7))
+    docs = read_table(spark, root, "documents")
+    return score_texts(docs.select("doc_id", "text", F.coalesce(rest == 2, F.lit(False)).alias("held_out")))
+
+
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Per document: counts of personal data by kind, a digest of where it
     stands, and all spans, those of disclosing terms included."""
