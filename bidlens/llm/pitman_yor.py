@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.scan import SPACES, find_words, lists, mix, stored, word_bytes
+from bidlens.llm.scan import SPACES, byte_slices, find_words, lists, mix, stored, word_bytes
 
 CONTEXT_BITS = 6
 CONTEXTS = 1 << CONTEXT_BITS
@@ -29,6 +29,14 @@ BLOCK_BYTES = 24 << 20
 def context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Every word, and one end per text, as a number whose low bits are its
     context and whose other bits are the word; and the texts' offsets."""
+    parts = [_context_words(part.column(0)) for part in
+             byte_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text")]
+    starts = np.cumsum([0, *(offsets[-1] for _, offsets in parts)])
+    return (np.concatenate([pairs for pairs, _ in parts]),
+            np.concatenate([[0], *(offsets[1:] + start for start, (_, offsets) in zip(starts, parts))]))
+
+
+def _context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(texts, word_bytes(SPACES))
     last = words.starts + words.lengths - 1
     ending = words.data[last].astype(np.uint64) * np.uint64(257)

@@ -164,7 +164,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", colu
     bags = sorted((r["_rows"], r["_label"]) for r in rows)
     if not bags:
         zero = np.zeros((2, width), np.float32)
-        return AttentionModel.fit(zero, np.array([0, 1, 2]), np.array([0, 1], np.float32), rate=0.0)
+        model = AttentionModel.fit(zero, np.array([0, 1, 2]), np.array([0, 1], np.float32), rate=0.0)
+        model.weights["out"][:] = 0
+        return model
     parts = [np.frombuffer(b, np.float32).reshape(-1, width) for b, _ in bags]
     return AttentionModel.fit(np.concatenate(parts), np.r_[0, np.cumsum([len(p) for p in parts])],
                               np.array([y for _, y in bags], np.float32))
