@@ -20,6 +20,7 @@ applied with an Arrow-batched pandas UDF (a matrix product per batch).
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql.functions import pandas_udf
 
 from bidlens.models.calibration import SigmoidMap, fit_sigmoid
 from bidlens.models.parallel import fit_slot, run_parallel
-from bidlens.schema import LABEL
+from bidlens.schema import ENTITY, LABEL
 from bidlens.sources import fs
 from bidlens.sources.fs import join
 
@@ -256,18 +257,26 @@ class BaggedScorer:
         return out.drop(*[f"{prefix}b{i}_{s}" for i in range(n) for s in ("prob", "margin")])
 
 
+def resample(rows: DataFrame, seed: int) -> DataFrame:
+    """Bootstrap resample of ``rows`` by bidder."""
+    draw = F.pmod(F.xxhash64(ENTITY, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    upto = [sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
+    times = sum((F.when(draw >= p, 1).otherwise(0) for p in upto), F.lit(0))
+    return (rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_copy"))
+
+
 @dataclass
 class BaggingLearner:
-    """Average of ``n_bags`` base models, each fitted on a bootstrap resample
-    (Spark's Poisson sampling with replacement, fraction 1, seeded per bag)."""
+    """Average of ``n_bags`` base models, each fitted on a bootstrap resample:
+    a row is drawn a Poisson(1) number of times, fixed by a hash of its bidder,
+    the bag and the seed, whatever the order of the rows."""
     base: object
     n_bags: int = 10
     seed: int = 1234
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
         def one(i):
-            sample = train.sample(withReplacement=True, fraction=1.0, seed=self.seed + i)
-            return self.base.fit(sample, sample_weight, n_other)
+            return self.base.fit(resample(train, self.seed + i), sample_weight, n_other)
         return BaggedScorer(run_parallel(one, range(self.n_bags)))
 
 

@@ -70,11 +70,12 @@ def approx_bidder_diversity(bids: DataFrame, lg_config_k: int = 14) -> DataFrame
     addresses and referrers per bidder, with Spark's DataSketches HLL
     aggregate: small counts are kept as an exact coupon list, large ones as
     a 2^k-bucket sketch (relative std error about 1.04 / 2^(k/2)). Sketches
-    merge map-side, so a heavy bidder costs one small sketch per task."""
+    merge map-side, so a heavy bidder costs one small sketch per task. The
+    sketch skips empty strings, so every value gets a leading character."""
     spec = [("auction", "approx_auctions"), ("device", "approx_devices"),
             ("country", "approx_countries"), ("ip", "approx_ips"), ("url", "approx_urls")]
     agg = bids.groupBy(ENTITY).agg(
-        *[F.hll_sketch_agg(F.col(c), lg_config_k).alias(a) for c, a in spec])
+        *[F.hll_sketch_agg(F.concat(F.lit("="), F.col(c)), lg_config_k).alias(a) for c, a in spec])
     return agg.select(ENTITY, *[F.coalesce(F.hll_sketch_estimate(a).cast("double"), F.lit(0.0))
                                 .alias(a) for _, a in spec])
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bidlens.operators.activity import (DEFAULT_BUCKET_WIDTH, activity_with_spread,
                                         bidder_activity)
 from bidlens.operators.diversity import diversity_stats, pair_columns, pair_feature_names
-from bidlens.schema import DIMENSIONS, ENTITY, LABEL, TOTALS_COLUMNS
+from bidlens.schema import DIMENSIONS, ENTITY, EVENT_ID, LABEL, TOTALS_COLUMNS
 from bidlens.session import checkpoint_dir
 
 # Columns of the seven blocks, in listed order.
@@ -89,6 +89,14 @@ def attach_labels(features: DataFrame, labelled: DataFrame) -> DataFrame:
     return features.join(labels, ENTITY, "left")
 
 
+def _with_total_bids(bids: DataFrame, features: DataFrame) -> DataFrame:
+    """Adds the number of distinct bids, the one activity column that the
+    smaller feature sets have."""
+    totals = (bids.where(F.col(ENTITY).isNotNull()).groupBy(ENTITY)
+              .agg(F.count_distinct(EVENT_ID).alias(TOTAL_BIDS_COLUMNS[0])))
+    return features.join(totals, ENTITY)
+
+
 def feature_set(bids: DataFrame, labelled: DataFrame, n_features: int,
                 bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Wide labelled feature set with 17, 46, 59 or 63 columns in their
@@ -96,8 +104,10 @@ def feature_set(bids: DataFrame, labelled: DataFrame, n_features: int,
     cols = FEATURE_SETS[n_features]
     if n_features == 17:
         # Only groups by auction and by country, and no distinct-time counts.
-        wide = bidder_features(bids, bucket_width, group_dims=["auction", "country"],
-                               with_time=False)
+        wide = _with_total_bids(bids, bidder_features(
+            bids, bucket_width, with_activity=False, group_dims=["auction", "country"], with_time=False))
+    elif n_features == 46:
+        wide = _with_total_bids(bids, bidder_features(bids, bucket_width, with_activity=False))
     else:
         wide = bidder_features(bids, bucket_width)
     return attach_labels(wide, labelled).select(ENTITY, LABEL, *cols)

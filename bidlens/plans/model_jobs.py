@@ -26,7 +26,7 @@ from bidlens.models.learners import (AdaBoostLearner, BaggingLearner, BoostingLe
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
-from bidlens.operators.evaluation import binary_auc
+from bidlens.operators.evaluation import binary_auc, cv_auc
 from bidlens.plans.features import (FEATURE_SETS, feature_set, l2_normalize, materialize,
                                     polynomial_array, standardize)
 from bidlens.plans.log_jobs import stratified_fold_ids
@@ -153,10 +153,13 @@ def bagged_boosting_scores(spark: SparkSession, root: str) -> DataFrame:
     return _unlabelled_scores(learner.fit(data.train), data)
 
 
-def adaboost_svm_scores(spark: SparkSession, root: str, rounds: int = 50) -> DataFrame:
+def adaboost_svm_scores(spark: SparkSession, root: str, rounds: int = 50,
+                        state_dir: str | None = None) -> DataFrame:
+    """A fit that was stopped goes on from its last round when it is given the
+    same ``state_dir``; by default each fit has a new one."""
     data = model_data(spark, root, 63)
     learner = AdaBoostLearner(KernelSvmLearner(weighting="auto", platt_folds=0, seed=SEED),
-                              rounds=rounds, state_dir=new_run_dir(spark, "adaboost_state"))
+                              rounds=rounds, state_dir=state_dir or new_run_dir(spark, "adaboost_state"))
     return _unlabelled_scores(learner.fit(data.train), data)
 
 
@@ -282,6 +285,11 @@ def score_blend(spark: SparkSession, root: str) -> DataFrame:
         scored = res.predict(scored, f"p{i}")
     blend = scored.select(ENTITY, ((F.col("p0") + F.col("p1") + F.col("p2")) / 3).alias("prediction"))
     report = {f"cv_auc_member_{i}": _auc_value(r) for i, r in enumerate(results)}
+    held = results[0].held_out("p0")
+    for i, res in enumerate(results[1:], 1):
+        held = held.join(res.held_out(f"p{i}").select(ENTITY, f"p{i}"), ENTITY)
+    held = held.select("fold", "label", ((F.col("p0") + F.col("p1") + F.col("p2")) / 3).alias("score"))
+    report["cv_auc"] = cv_auc(held).first()["auc"]
     return _submission(spark, root, blend, "score_blend", report)
 
 

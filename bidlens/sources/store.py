@@ -36,9 +36,11 @@ def read_block(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False) -> str:
     """Write CSV with a header and no index column. ``single_file`` funnels
-    the rows through one task and is meant for small submission files."""
+    the rows through one task and is meant for small submission files. White
+    space around values is kept."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    out.write.mode("overwrite").option("header", str(header).lower()) \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
     return path
 
 
