@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import itertools
 import json
+import os
 from array import array
 from collections import deque
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +48,9 @@ class WordTokenizer:
     """Token ids of whole texts, each distinct word encoded once. For byte-pair
     tokenizers that lower-case, drop white space and mark word ends."""
 
-    def __init__(self, definition: str, end_id: int, most_words: int = 300_000):
-        self.tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, end_id: int, most_words: int = 150_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.definition = definition
         bare = json.loads(definition)
         bare |= {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
         self.merger = Tokenizer.from_str(json.dumps(bare))
@@ -59,6 +61,11 @@ class WordTokenizer:
         self.end_id, self.most_words = end_id, most_words
         self._clear()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer as it is, for the few words that are not plain."""
+        return Tokenizer.from_str(self.definition)
+
     def _clear(self) -> None:
         self.runs: dict[str, array] = {}
         self.index: dict[int, int] = {}  # by the hash of a word
@@ -207,7 +214,7 @@ def pack(lengths: list[int], window: int) -> list[tuple[int, int, int, int, int]
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, column: str = "text", key: str = "doc_id",
-                   window: int = 4096, end_id: int = 2, block_tokens: int = 4_000_000) -> DataFrame:
+                   window: int = 4096, end_id: int = 2, block_tokens: int = 2_000_000) -> DataFrame:
     """One row per piece of a document: ``key``, ``start`` (tokens of the
     document before it), ``length``, ``doc_tokens``, ``sequence_id``,
     ``offset`` in the sequence, and ``tokens`` (little-endian 32-bit ids).

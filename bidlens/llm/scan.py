@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from bidlens.session import new_run_dir
 
 SLICE_BYTES = 4 << 20
+# Hashing words takes some 50 bytes of memory per byte of text, for so much text at once.
+STRETCH_BYTES = 1 << 19
 
 # White space inside ASCII: space and the control characters from tab to
 # carriage return. Everything else belongs to a word.
@@ -134,7 +136,7 @@ def find_words(texts: pa.Array, in_word: np.ndarray, fold: bool = True) -> Words
     hashes, lengths = np.empty(heads.size, np.uint64), np.empty(heads.size, np.int64)
     at = 0
     while at < heads.size:  # stretches end where a word starts
-        end = max(at + 1, int(np.searchsorted(heads, heads[at] + SLICE_BYTES)))
+        end = max(at + 1, int(np.searchsorted(heads, heads[at] + STRETCH_BYTES)))
         low, high = int(heads[at]), int(heads[end]) if end < heads.size else data.size
         part = data[low:high]
         used = np.flatnonzero(in_word[part])
