@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from bidlens.llm.scan import SPACES, byte_slices, find_words, spread, word_bytes
+from bidlens.llm.scan import SPACES, byte_slices, find_words, release_memory, spread, word_bytes
 
 CLASSES = 32
 DEEPEST = 4
@@ -48,7 +48,7 @@ class WordTokenizer:
     """Token ids of whole texts, each distinct word encoded once. For byte-pair
     tokenizers that lower-case, drop white space and mark word ends."""
 
-    def __init__(self, definition: str, end_id: int, most_words: int = 150_000):
+    def __init__(self, definition: str, end_id: int, most_words: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.definition = definition
         bare = json.loads(definition)
@@ -246,7 +246,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, column: str = "text", key: s
         first = TaskContext.get().partitionId() << 40
         keys, texts, held = [], [], 0
         for batch in batches:
-            for part in byte_slices(batch, "text"):
+            for part in byte_slices(batch, "text", 4 << 20):
                 found = words.encode(part.column("text"))
                 keys.append(part.column(0))
                 texts += found
@@ -257,5 +257,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, column: str = "text", key: s
                     keys, texts, held = [], [], 0
         if texts:
             yield rows(keys, texts, first)[0]
+        del words, keys, texts
+        release_memory()
 
     return docs.select(key, docs[column].alias("text")).mapInArrow(run, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.scan import SPACES, byte_slices, find_words, lists, mix, stored, word_bytes
+from bidlens.llm.scan import SPACES, byte_slices, find_words, lists, mix, release_memory, stored, word_bytes
 
 CONTEXT_BITS = 6
 CONTEXTS = 1 << CONTEXT_BITS
@@ -61,6 +61,8 @@ def _blocks(batches):
             held, size, n = [], 0, n + 1
     if held:
         yield n, pa.Table.from_batches(held).combine_chunks()
+    del held
+    release_memory()
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.scan import append_columns, byte_slices, find_words, stored, word_bytes
+from bidlens.llm.scan import append_columns, byte_slices, find_words, release_memory, stored, word_bytes
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -104,6 +104,7 @@ def term_counts(docs: DataFrame, column: str) -> DataFrame:
             for part in byte_slices(batch, "text"):
                 terms, n = np.unique(find_words(part.column(0), word_bytes(TERM_SEPARATORS)).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], names=["term", "n"])
+        release_memory()
 
     return docs.select(F.col(column).alias("text")).mapInArrow(count, "term long, n long")
 

@@ -3,6 +3,7 @@ appends result columns, so memory is bounded by a slice and not by a table."""
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from bidlens.session import new_run_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Hashing words takes some 50 bytes of memory per byte of text, for so much text at once.
 STRETCH_BYTES = 1 << 19
 
@@ -26,18 +27,21 @@ SPACES = [0x20, *range(0x09, 0x0E)]
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def without(df: DataFrame, names: list[str]) -> DataFrame:
-    """``df`` less the columns named, whatever their case."""
-    lower = {n.lower() for n in names}
-    return df.select(*[f"`{c.replace('`', '``')}`" for c in df.columns if c.lower() not in lower])
+def release_memory() -> None:
+    """Gives freed memory back to the system at the end of a task; Python
+    workers that go on to other tasks would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
 
 
-def byte_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows holding about ``SLICE_BYTES`` of text each."""
+def byte_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows holding about ``size`` bytes of text each."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    group = np.cumsum(sizes, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         yield batch.slice(start, end - start)
@@ -67,6 +71,8 @@ def append_columns(docs: DataFrame, column: str, fields: list[T.StructField],
                         for x, t in zip(compute(part.column(at), *[part.column(i) for i in more]), types)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in kept] + made, names=schema.names)
+                del made
+        release_memory()
 
     return docs.mapInArrow(scan, schema)
 
