@@ -9,33 +9,20 @@ SVM, their ensembles) report it; a forest reports its probability as margin.
 
 Fits are MLlib jobs over the cached/checkpointed training table; only model
 parameters and a few counts reach the driver.
-
-The Gaussian-kernel SVM is approximated with random Fourier features
-(Rahimi and Recht, 2007): z(x) = sqrt(2/m) cos(W x + b) with W ~ N(0, 2 gamma)
-and b ~ U(0, 2 pi), so that z(x).z(y) approximates exp(-gamma |x - y|^2); a
-linear SVM (MLlib ``LinearSVC``, hinge loss) is trained on z. The map is
-applied with an Arrow-batched pandas UDF (a matrix product per batch).
 """
 
 from __future__ import annotations
 
-import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from bidlens.models.calibration import SigmoidMap, fit_sigmoid
 from bidlens.models.parallel import fit_slot, run_parallel
 from bidlens.schema import ENTITY, LABEL
-from bidlens.sources import fs
-from bidlens.sources.fs import join
 
 FEATURES = "features"
 WEIGHT = "weight"
@@ -65,7 +52,7 @@ def class_weight_column(train: DataFrame, scheme: str | None, n_other: int = 0)
     raise ValueError(f"unknown weighting {scheme}")
 
 
-def _with_weight(train: DataFrame, scheme: str | None, n_other: int,
+def with_weight(train: DataFrame, scheme: str | None, n_other: int,
                  sample_weight: str | None) -> DataFrame:
     w = class_weight_column(train, scheme, n_other)
     if sample_weight:
@@ -106,7 +93,7 @@ class ForestLearner:
     seed: int = 1234
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
-        data = _with_weight(train, self.weighting, n_other, sample_weight)
+        data = with_weight(train, self.weighting, n_other, sample_weight)
         rf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
                                     numTrees=self.num_trees, featureSubsetStrategy=self.subset,
                                     maxDepth=self.max_depth, seed=self.seed)
@@ -125,7 +112,7 @@ class BoostingLearner:
     seed: int = 1234
 
     def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
-        data = _with_weight(train, self.weighting, n_other, sample_weight)
+        data = with_weight(train, self.weighting, n_other, sample_weight)
         gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
                             maxIter=self.rounds, maxDepth=self.max_depth, stepSize=self.step,
                             featureSubsetStrategy=self.subset, seed=self.seed)
@@ -133,115 +120,6 @@ class BoostingLearner:
             return TreeScorer(gbt.fit(data), has_margin=True)
 
 
-@dataclass
-class FourierMap:
-    """Random Fourier feature map for the Gaussian kernel."""
-    weights: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def create(cls, n_in: int, gamma: float, n_components: int, seed: int) -> FourierMap:
-        rng = np.random.default_rng(seed)
-        w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_in, n_components))
-        b = rng.uniform(0.0, 2.0 * np.pi, size=n_components)
-        return cls(w, b)
-
-    def transform(self, df: DataFrame, in_col: str = FEATURES, out_col: str = "rff") -> DataFrame:
-        w, b = self.weights, self.offsets
-        scale = np.sqrt(2.0 / w.shape[1])
-
-        @pandas_udf("array<double>")
-        def fourier(x: pd.Series) -> pd.Series:
-            if len(x) == 0:
-                return pd.Series([], dtype=object)
-            mat = np.stack(x.to_numpy())
-            z = scale * np.cos(mat @ w + b)
-            return pd.Series(list(z))
-
-        return df.withColumn(out_col, array_to_vector(fourier(vector_to_array(F.col(in_col)))))
-
-
-@dataclass
-class SvmScorer:
-    fmap: FourierMap
-    model: object
-    platt: SigmoidMap
-
-    def margin_only(self, df: DataFrame, out: str) -> DataFrame:
-        tmp = f"_{out}_"
-        z = self.fmap.transform(df, FEATURES, f"{tmp}z")
-        m = self.model.copy()
-        m.setFeaturesCol(f"{tmp}z").setPredictionCol(f"{tmp}pred").setRawPredictionCol(f"{tmp}raw")
-        s = m.transform(z)
-        return s.withColumn(out, _second(f"{tmp}raw")).drop(f"{tmp}z", f"{tmp}pred", f"{tmp}raw")
-
-    def score(self, df: DataFrame, prefix: str = "") -> DataFrame:
-        s = self.margin_only(df, f"{prefix}margin")
-        return s.withColumn(f"{prefix}prob", self.platt.column(F.col(f"{prefix}margin")))
-
-
-@dataclass
-class KernelSvmLearner:
-    """Soft-margin SVM with (approximate) Gaussian kernel and Platt
-    probabilities. ``gamma`` None means 1 / number of features. The hinge
-    objective C * sum(w * loss) + |beta|^2 / 2 maps to LinearSVC's
-    regParam = 1 / (C * sum(w)). Platt scaling is fitted on held-out margins
-    from ``platt_folds`` internal folds, or on training margins when 0;
-    ``probability=False`` skips it for members whose margin is calibrated
-    afterwards."""
-    c: float = 1.0
-    gamma: float | None = None
-    n_components: int = 300
-    weighting: str | None = None
-    platt_folds: int = 3
-    max_iter: int = 100
-    tol: float = 1e-4
-    probability: bool = True
-    seed: int = 1234
-
-    def _fmap(self, n_in: int) -> FourierMap:
-        gamma = self.gamma if self.gamma is not None else 1.0 / n_in
-        return FourierMap.create(n_in, gamma, self.n_components, self.seed)
-
-    def _fit_linear(self, data: DataFrame, zcol: str):
-        total_w = data.agg(F.sum(WEIGHT)).collect()[0][0] or 1.0
-        svc = LinearSVC(featuresCol=zcol, labelCol=LABEL, weightCol=WEIGHT,
-                        regParam=1.0 / (self.c * total_w), standardization=False,
-                        maxIter=self.max_iter, tol=self.tol)
-        with fit_slot():
-            return svc.fit(data)
-
-    def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
-        n_in = len(train.select(FEATURES).first()[0])
-        fmap = self._fmap(n_in)
-        data = _with_weight(train, self.weighting, n_other, sample_weight)
-        data = fmap.transform(data, FEATURES, "_z")
-        data = data.checkpoint()
-        model = self._fit_linear(data, "_z")
-        if not self.probability:
-            # Margin-only use (a calibrator reads the margin): the logistic of
-            # the margin stands in for a fitted probability.
-            return SvmScorer(fmap, model, SigmoidMap(-1.0, 0.0))
-        if self.platt_folds and self.platt_folds > 1:
-            part = F.pmod(F.xxhash64(F.col("bidder_id"), F.lit(self.seed)), F.lit(self.platt_folds))
-            data = data.withColumn("_pf", part)
-            held = []
-            for k in range(self.platt_folds):
-                inner = self._fit_linear(data.where(F.col("_pf") != k), "_z")
-                scorer = SvmScorer(fmap, inner, SigmoidMap(0.0, 0.0))
-                held.append(scorer.margin_only(data.where(F.col("_pf") == k).drop("_z"), "_m")
-                            .select("_m", LABEL))
-            margins = held[0]
-            for h in held[1:]:
-                margins = margins.unionByName(h)
-        else:
-            margins = SvmScorer(fmap, model, SigmoidMap(0.0, 0.0)).margin_only(
-                data.drop("_z"), "_m").select("_m", LABEL)
-        # Platt scaling inside a model needs only a few digits of (a, b).
-        platt = fit_sigmoid(margins, "_m", LABEL, max_iter=100, tol=1e-8)
-        return SvmScorer(fmap, model, platt)
-
-
 @dataclass
 class BaggedScorer:
     members: list
@@ -278,81 +156,3 @@ class BaggingLearner:
         def one(i):
             return self.base.fit(resample(train, self.seed + i), sample_weight, n_other)
         return BaggedScorer(run_parallel(one, range(self.n_bags)))
-
-
-@dataclass
-class AdaBoostScorer:
-    rounds: list = field(default_factory=list)
-
-    def score(self, df: DataFrame, prefix: str = "") -> DataFrame:
-        out = df
-        logits = []
-        for i, m in enumerate(self.rounds):
-            out = m.margin_only(out, f"{prefix}r{i}_m")
-            logits.append(m.platt.logit(F.col(f"{prefix}r{i}_m")))
-        mean_logit = sum(logits, F.lit(0.0)) / max(len(logits), 1)
-        out = out.withColumn(f"{prefix}margin", mean_logit)
-        out = out.withColumn(f"{prefix}prob", 1.0 / (1.0 + F.exp(-F.col(f"{prefix}margin"))))
-        return out.drop(*[f"{prefix}r{i}_m" for i in range(len(self.rounds))])
-
-
-@dataclass
-class AdaBoostLearner:
-    """Real-valued adaptive boosting over probability-output learners: each
-    round fits on the current row weights, then multiplies each weight by
-    exp(-y * logit(p) / 2) with y = +1/-1 and renormalizes; the ensemble
-    probability is the sigmoid of the mean logit. After every round the
-    weights are written to ``state_dir`` (a folder under the checkpoint
-    folder), so a stopped fit resumes from the last finished round."""
-    base: KernelSvmLearner
-    rounds: int = 50
-    state_dir: str | None = None
-    clip: float = 1e-6
-
-    def fit(self, train: DataFrame, sample_weight: str | None = None, n_other: int = 0):
-        spark = train.sparkSession
-        n = train.count()
-        cur = train.withColumn("_aw", F.lit(1.0 / max(n, 1)))
-        members = []
-        start = 0
-        if self.state_dir:
-            start, cur, members = self._resume(spark, train, cur)
-        for r in range(start, self.rounds):
-            learner = KernelSvmLearner(**{**self.base.__dict__, "seed": self.base.seed + r})
-            m = learner.fit(cur, "_aw", n_other)
-            members.append(m)
-            scored = m.score(cur, "_r")
-            p = F.least(F.greatest(F.col("_rprob"), F.lit(self.clip)), F.lit(1 - self.clip))
-            y = F.when(F.col(LABEL) == 1.0, F.lit(1.0)).otherwise(F.lit(-1.0))
-            upd = scored.withColumn("_aw", F.col("_aw") * F.exp(-y * F.log(p / (1 - p)) / 2))
-            upd = upd.drop("_rprob", "_rmargin")
-            total = upd.agg(F.sum("_aw")).collect()[0][0] or 1.0
-            cur = upd.withColumn("_aw", F.col("_aw") / F.lit(total))
-            if self.state_dir:
-                cur = self._save_round(spark, r, cur, m)
-            else:
-                cur = cur.checkpoint()
-        return AdaBoostScorer(members)
-
-    def _save_round(self, spark, r: int, cur: DataFrame, m: SvmScorer) -> DataFrame:
-        path = join(self.state_dir, f"round_{r:03d}")
-        cur.write.mode("overwrite").parquet(join(path, "weights"))
-        m.model.write().overwrite().save(join(path, "svm"))
-        meta = {"a": m.platt.a, "b": m.platt.b, "seed": self.base.seed + r}
-        fs.write_text(spark, join(path, "round.json"), json.dumps(meta))
-        return spark.read.parquet(join(path, "weights"))
-
-    def _resume(self, spark, train: DataFrame, cur: DataFrame):
-        from pyspark.ml.classification import LinearSVCModel
-        members = []
-        r = 0
-        n_in = len(train.select(FEATURES).first()[0])
-        while fs.exists(spark, join(self.state_dir, f"round_{r:03d}", "round.json")):
-            path = join(self.state_dir, f"round_{r:03d}")
-            meta = json.loads(fs.read_text(spark, join(path, "round.json")))
-            learner = KernelSvmLearner(**{**self.base.__dict__, "seed": meta["seed"]})
-            members.append(SvmScorer(learner._fmap(n_in), LinearSVCModel.load(
-                join(path, "svm")), SigmoidMap(meta["a"], meta["b"])))
-            cur = spark.read.parquet(join(path, "weights"))
-            r += 1
-        return r, cur, members

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.models.crossfit import cross_fit
-from bidlens.models.learners import (AdaBoostLearner, BaggingLearner, BoostingLearner,
-                                     ForestLearner, KernelSvmLearner)
+from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
+from bidlens.models.learners import BaggingLearner, BoostingLearner, ForestLearner
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
@@ -216,8 +216,7 @@ def model_save_and_rescore(spark: SparkSession, root: str, out_dir: str | None =
 
 # ---- recipes -------------------------------------------------------------------
 
-def _recipe(spark, root, job, n_features, transform, learner, method, k=10,
-            weighting_needs_other=False, train_accuracy=False):
+def _recipe(spark, root, job, n_features, transform, learner, method, k=10):
     data = model_data(spark, root, n_features, transform)
     folds = _folds(data, k)
     res = cross_fit(learner, data.train, folds, method, data.n_other)

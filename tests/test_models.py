@@ -13,8 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from bidlens.models.crossfit import cross_fit
-from bidlens.models.learners import (AdaBoostLearner, BaggingLearner, BoostingLearner,
-                                     ForestLearner, KernelSvmLearner)
+from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
+from bidlens.models.learners import BaggingLearner, BoostingLearner, ForestLearner
 from bidlens.operators.evaluation import binary_auc
 from bidlens.plans.log_jobs import stratified_fold_ids
 
