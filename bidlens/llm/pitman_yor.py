@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +51,34 @@ def _context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS)) | before, offsets
 
 
+def number_blocks(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``block`` for every ``BLOCK_BYTES`` of text, stored: all
+    later steps must find the same texts in a block."""
+    def number(batches):
+        size, first = 0, TaskContext.get().partitionId() << 32
+        for batch in batches:
+            # a few bytes more per row bound the rows of a block, too
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            ends = size + np.cumsum(lengths.astype(np.int64) + 16)
+            size = int(ends[-1]) if ends.size else size
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + ends // BLOCK_BYTES)],
+                                             names=[*batch.schema.names, "block"])
+
+    return stored(docs.mapInArrow(number, T.StructType([*docs.schema.fields, T.StructField("block", T.LongType())])), "language")
+
+
 def _blocks(batches):
-    """Arrow batches joined to blocks of some ``BLOCK_BYTES``, each with a number."""
-    held, size, n = [], 0, TaskContext.get().partitionId() << 24
+    """The rows of each block in one table, with the block's number."""
+    held, n = [], None
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= BLOCK_BYTES:
-            yield n, pa.Table.from_batches(held).combine_chunks()
-            held, size, n = [], 0, n + 1
+        blocks = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+        for start, end in zip(cuts, cuts[1:]):
+            if held and blocks[start] != n:
+                yield n, pa.Table.from_batches(held).combine_chunks()
+                held = []
+            n = int(blocks[start])
+            held.append(batch.slice(start, end - start))
     if held:
         yield n, pa.Table.from_batches(held).combine_chunks()
     del held
@@ -84,7 +104,7 @@ def block_counts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(part.size, block)), pa.array(part),
                                                   pa.array(n[at:at + (1 << 18)])], names=["block", "pair", "n"])
 
-    return docs.select("text", "held_out").mapInArrow(count, "block long, pair long, n int")
+    return docs.select("block", "text", "held_out").mapInArrow(count, "block long, pair long, n int")
 
 
 def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -151,6 +171,8 @@ def score_texts(docs: DataFrame, column: str = "text", held_out: str = "held_out
     token has the same probability.
     """
     docs = docs.withColumnsRenamed({column: "text", held_out: "held_out"})
+    kept = [f for f in docs.schema if f.name != "text"]
+    docs = number_blocks(docs)
     counts = (block_counts(docs).where("n > 0").withColumn("word", F.shiftright("pair", CONTEXT_BITS)).repartition("word")
               .groupBy("word", F.col("pair").bitwiseAND(F.lit(CONTEXTS - 1)).cast("int").alias("context"))
               .agg(F.sum("n").cast("int").alias("n")))
@@ -187,15 +209,6 @@ def score_texts(docs: DataFrame, column: str = "text", held_out: str = "held_out
                .select("block", "pair", F.log10(chance).cast("float").alias("score"),
                        F.coalesce("n", F.lit(0)).cast("int").alias("n")))
 
-    kept = [f for f in docs.schema if f.name != "text"]
-
-    def number(batches):
-        for block, table in _blocks(batches):
-            for batch in table.append_column("block", pa.array(np.full(table.num_rows, block))).to_batches(max_chunksize=1000):
-                yield batch
-
-    numbered = docs.mapInArrow(number, T.StructType([*docs.schema.fields, T.StructField("block", T.LongType())]))
-
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         pairs, offsets = context_words(_column(texts, "text"))
         keys = found.column("pair").to_numpy().view(np.uint64)
@@ -214,5 +227,5 @@ def score_texts(docs: DataFrame, column: str = "text", held_out: str = "held_out
         return out
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return (numbered.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    return (docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         add_up, f"{columns}, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
