@@ -1,12 +1,13 @@
 """A hierarchical Pitman-Yor language model.
 
-A word is drawn in the restaurant of its context, the ending of the word
-before. All these restaurants share one parent, which holds the words whatever
-their context and itself falls back on the uniform distribution. Seatings are
-sampled by Gibbs sweeps; scores average over the sampled seatings.
-
-The counts of a word in all contexts stand in one row, so a sweep needs only
-the restaurants' totals besides: one number for each of the few contexts.
+A word is drawn in the restaurant of its context, the word before. All these
+restaurants share one parent, which holds the words whatever their context and
+itself falls back on the uniform distribution. Seatings are sampled by Gibbs
+sweeps; scores average over the sampled seatings.
+
+A word that occurs once in a context has one table there in every seating, so
+only the others are sampled. What the model knows of a word, of a context and
+of a word in its context stands in one table, looked up by hash.
 """
 
 from __future__ import annotations
@@ -15,40 +16,37 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.scan import SPACES, byte_slices, find_words, lists, mix, release_memory, stored, word_bytes
+from bidlens.llm.scan import SPACES, byte_slices, find_words, release_memory, stored, word_bytes
 
-CONTEXT_BITS = 6
-CONTEXTS = 1 << CONTEXT_BITS
-END = np.uint64(0x5DEECE66D << CONTEXT_BITS)
-BLOCK_BYTES = 24 << 20
+START, END = np.uint64(0x9D39247E33776D41), np.uint64(0x5DEECE66D2B79F85)
+BLOCK_BYTES = 8 << 20
 
 
-def context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Every word, and one end per text, as a number whose low bits are its
-    context and whose other bits are the word; and the texts' offsets."""
-    parts = [_context_words(part.column(0)) for part in
+def context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of every word, and of one end per text; those of the words
+    before them; and the texts' offsets."""
+    parts = [find_words(part.column(0), word_bytes(SPACES)) for part in
              byte_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text")]
-    starts = np.cumsum([0, *(offsets[-1] for _, offsets in parts)])
-    return (np.concatenate([pairs for pairs, _ in parts]),
-            np.concatenate([[0], *(offsets[1:] + start for start, (_, offsets) in zip(starts, parts))]))
+    sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.offsets) for p in parts)])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in parts)])
+    words = np.insert(hashes, np.cumsum(sizes), END)
+    offsets = np.r_[0, np.cumsum(sizes + 1)]
+    contexts = np.r_[START, words[:-1]][:words.size]
+    contexts[offsets[:-1]] = START
+    return words, contexts, offsets
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (contexts << np.uint64(1) | contexts >> np.uint64(63)) ^ words
 
 
-def _context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = find_words(texts, word_bytes(SPACES))
-    last = words.starts + words.lengths - 1
-    ending = words.data[last].astype(np.uint64) * np.uint64(257)
-    ending += np.where(words.lengths > 1, words.data[np.maximum(last - 1, 0)], 0).astype(np.uint64)
-    context = mix(ending + np.uint64(1)) % np.uint64(CONTEXTS - 1) + np.uint64(1)  # 0: the start of a text
-    ends = words.offsets[1:]
-    hashes = np.insert(words.hashes, ends, END)
-    offsets = words.offsets + np.arange(words.offsets.size)
-    before = np.r_[np.uint64(0), np.insert(context, ends, 0)[:-1]]
-    before[offsets[:-1]] = 0
-    return (hashes >> np.uint64(CONTEXT_BITS) << np.uint64(CONTEXT_BITS)) | before, offsets
+def pair_key() -> Column:
+    """``pair_keys`` of the columns ``context`` and ``word``."""
+    return (F.shiftleft("context", 1).bitwiseOR(F.shiftrightunsigned("context", 63))).bitwiseXOR(F.col("word"))
 
 
 def number_blocks(docs: DataFrame) -> DataFrame:
@@ -90,21 +88,37 @@ def _column(table: pa.Table, name: str) -> pa.Array:
     return column.chunk(0) if column.num_chunks == 1 else pa.concat_arrays(column.chunks or [pa.array([], column.type)])
 
 
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
+
+
 def block_counts(docs: DataFrame) -> DataFrame:
-    """(``block``, ``pair``, ``n``): each word in context once per block of
+    """(``context``, ``word``, ``n``): each word in context once per block of
     texts, with its occurrences in texts to learn from."""
     def count(batches):
+        for _, table in _blocks(batches):
+            learn = pc.invert(pc.fill_null(_column(table, "held_out"), False))
+            words, contexts, _ = context_words(_column(table, "text").filter(learn))
+            _, first, n = np.unique(pair_keys(contexts, words), return_index=True, return_counts=True)
+            for at in range(0, first.size, 1 << 18):
+                part = first[at:at + (1 << 18)]
+                yield pa.RecordBatch.from_arrays([_signed(contexts[part]), _signed(words[part]),
+                                                  pa.array(n[at:at + (1 << 18)].astype(np.int32))], names=["context", "word", "n"])
+
+    return docs.select("block", "text", "held_out").mapInArrow(count, "context long, word long, n int")
+
+
+def block_keys(docs: DataFrame) -> DataFrame:
+    """(``block``, ``key``): all that the texts of a block ask the model for."""
+    def find(batches):
         for block, table in _blocks(batches):
-            pairs, offsets = context_words(_column(table, "text"))
-            learn = np.repeat(~_column(table, "held_out").to_numpy(zero_copy_only=False).astype(bool), np.diff(offsets))
-            distinct, of = np.unique(pairs, return_inverse=True)
-            n = np.bincount(of, weights=learn, minlength=distinct.size).astype(np.int32)
-            for at in range(0, distinct.size, 1 << 18):
-                part = distinct[at:at + (1 << 18)].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(part.size, block)), pa.array(part),
-                                                  pa.array(n[at:at + (1 << 18)])], names=["block", "pair", "n"])
+            words, contexts, _ = context_words(_column(table, "text"))
+            for keys in (np.unique(pair_keys(contexts, words)), np.unique(np.r_[words, START])):
+                for at in range(0, keys.size, 1 << 18):
+                    part = keys[at:at + (1 << 18)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(part.size, block)), _signed(part)], names=["block", "key"])
 
-    return docs.select("block", "text", "held_out").mapInArrow(count, "block long, pair long, n int")
+    return docs.select("block", "text").mapInArrow(find, "block long, key long")
 
 
 def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -124,40 +138,99 @@ def seat(count: np.ndarray, new: np.ndarray, discount: float, random: np.random.
     return tables
 
 
-def learn_seatings(words: DataFrame, totals: dict, sweeps: int, burn_in: int, seed: int) -> DataFrame:
-    """``words`` (``word``, ``contexts``, ``counts``) with sampled table counts,
-    averaged over the sweeps after ``burn_in``."""
-    types = np.array([totals["types"].get(c, 0) for c in range(CONTEXTS)], float)
+def _whole_words(batches):
+    """Rows sorted by word, joined so that no word is cut. The first row of a
+    word has no ``types``."""
+    held = []
+    for batch in batches:
+        heads = np.flatnonzero(batch.column("types").is_null().to_numpy(zero_copy_only=False))
+        if heads.size:
+            held.append(batch.slice(0, heads[-1]))
+            yield pa.Table.from_batches(held)
+            held = []
+            batch = batch.slice(heads[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def learn_seatings(pairs: DataFrame, contexts: DataFrame, words: DataFrame, totals: dict, sweeps: int, burn_in: int,
+                   seed: int) -> DataFrame:
+    """Sampled table counts, averaged over the sweeps after ``burn_in``: a row
+    with ``tables`` for each word that occurs repeatedly in a ``context``, and
+    one without context for each word, with its ``guests`` and tables
+    (``above``) in the parent. Contexts count with one table per word."""
     d, parent_d, strength = totals["discount"], totals["parent_discount"], totals["strength"]
+    uniform = (strength + parent_d * totals["words"]) / (totals["words"] + 1)
 
     def run(batches):
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            context, count = (batch.column(n).flatten().to_numpy() for n in ("contexts", "counts"))
-            sizes = np.diff(batch.column("counts").offsets.to_numpy())
-            of = np.repeat(np.arange(sizes.size), sizes)
-            tables, guests = np.ones(count.size, np.int64), sizes.astype(np.int64)
-            above = np.ones(sizes.size, np.int64)
-            sums = [np.zeros(count.size), np.zeros(sizes.size), np.zeros(sizes.size)]
+        for table in _whole_words(batches):
+            if not table.num_rows:
+                continue
+            word, context, n = (_column(table, c).to_numpy(zero_copy_only=False) for c in ("word", "context", "n"))
+            types = pc.fill_null(_column(table, "types"), 0).to_numpy(zero_copy_only=False)
+            head = types == 0
+            of = (np.cumsum(head) - 1)[~head]
+            once, count, weight = n[head].astype(np.int64), n[~head].astype(np.int64), strength + d * types[~head]
+            gather = lambda tables: once + np.bincount(of, weights=tables, minlength=once.size).astype(np.int64)
+            guests, above = gather(np.ones(count.size)), np.ones(once.size, np.int64)
+            sums = [np.zeros(count.size), np.zeros(once.size), np.zeros(once.size)]
             for sweep in range(sweeps):
-                chance = ((guests - parent_d * above + (strength + parent_d * totals["words"]) / (totals["words"] + 1))
-                          / (strength + types.sum()))
-                tables = seat(count, (strength + d * types[context]) * chance[of], d, random)
-                guests = np.bincount(of, weights=tables, minlength=sizes.size).astype(np.int64)
-                fresh = np.full(sizes.size, (strength + parent_d * totals["words"]) / (totals["words"] + 1))
-                above = seat(guests, fresh, parent_d, random)
+                chance = (guests - parent_d * above + uniform) / (strength + totals["types"])
+                tables = seat(count, weight * chance[of], d, random)
+                guests = gather(tables)
+                above = seat(guests, np.full(once.size, uniform), parent_d, random)
                 if sweep >= burn_in:
                     for total, now in zip(sums, (tables, guests, above)):
                         total += now / (sweeps - burn_in)
-            offsets = np.r_[0, np.cumsum(sizes)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), lists(offsets, pa.array(context)), lists(offsets, pa.array(count)),
-                 lists(offsets, pa.array(sums[0].astype(np.float32))), pa.array(sums[1]), pa.array(sums[2]),
-                 pa.array(np.bincount(of, weights=count, minlength=sizes.size).astype(np.int64))],
-                names=["word", "contexts", "counts", "tables", "guests", "above", "n"])
+            columns = [np.zeros(n.size) for _ in range(3)]
+            for column, rows, values in zip(columns, (~head, head, head), sums):
+                column[rows] = values
+            yield pa.RecordBatch.from_arrays([_column(table, "word"), _column(table, "context"), _column(table, "n"),
+                                              *map(pa.array, columns)], names=["word", "context", "n", "tables", "guests", "above"])
+
+    repeated = pairs.where("n > 1").join(contexts.select("context", "types"), "context").select("word", "context", "n", "types")
+    single = words.select("word", F.lit(None).cast("long").alias("context"), F.col("once").cast("int").alias("n"),
+                          F.lit(None).cast("long").alias("types"))
+    return (repeated.unionByName(single).repartition("word").sortWithinPartitions("word", "types")
+            .mapInArrow(run, "word long, context long, n int, tables double, guests double, above double"))
+
+
+def learn_model(docs: DataFrame, sweeps: int, burn_in: int, strength: float, seed: int) -> tuple[DataFrame, dict]:
+    """What is known by ``key``, and totals. For a word in context: its ``own``
+    customers less discounts. For a word: ``n`` and its ``chance`` in the
+    parent. For a context: its ``tables`` and its customers (``size``)."""
+    pairs = stored(block_counts(docs).repartition("context", "word").groupBy("context", "word")
+                   .agg(F.sum("n").cast("int").alias("n")), "language")
+    contexts = stored(pairs.groupBy("context").agg(F.count("*").alias("types"), F.sum("n").alias("size"),
+                                                   F.count_if(F.col("n") == 1).alias("ones"),
+                                                   F.count_if(F.col("n") == 2).alias("twos")), "language")
+    words = stored(pairs.groupBy("word").agg(F.count("*").alias("contexts"), F.sum("n").alias("n"),
+                                             F.count_if(F.col("n") == 1).alias("once")), "language")
+    of = contexts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("types", "size", "ones", "twos")]).first()
+    single = words.agg(F.count("*").alias("words"), F.count_if(F.col("contexts") == 1).alias("ones"),
+                       F.count_if(F.col("contexts") == 2).alias("twos")).first()
+    share = lambda ones, twos: min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
+    totals = {"types": of["types"], "trained": of["size"], "words": single["words"], "strength": strength,
+              "discount": share(of["ones"], of["twos"]), "parent_discount": share(single["ones"], single["twos"])}
+    seated = stored(learn_seatings(pairs, contexts, words, totals, sweeps, burn_in, seed), "language")
+    repeated, parents = seated.where("context is not null"), seated.where("context is null")
+    parent = parents.agg(F.sum("guests").alias("guests"), F.sum("above").alias("above")).first()
+    d, parent_d = totals["discount"], totals["parent_discount"]
+    totals["unseen"] = ((strength + parent_d * (parent["above"] or 0)) / (totals["words"] + 1)) / (strength + (parent["guests"] or 0))
+    chance = (F.col("guests") - parent_d * F.col("above")) / (strength + (parent["guests"] or 0)) + totals["unseen"]
 
-    return words.select("word", "contexts", "counts").mapInArrow(
-        run, "word long, contexts array<int>, counts array<int>, tables array<float>, guests double, above double, n long")
+    known = [words.select(F.col("word").alias("key"), "n"), parents.select(F.col("word").alias("key"), chance.alias("chance")),
+             contexts.select(F.col("context").alias("key"), F.col("types").cast("double").alias("tables"), "size"),
+             repeated.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("tables") - 1).alias("tables"))]
+    table = known[0]
+    for more in known[1:]:
+        table = table.unionByName(more, allowMissingColumns=True)
+    table = table.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "chance", "tables", "size")])
+    own = [pairs.where("n = 1").select(pair_key().alias("key"), F.lit(1 - d).alias("own")),
+           repeated.select(pair_key().alias("key"), (F.col("n") - d * F.col("tables")).alias("own"))]
+    return table.unionByName(own[0].unionByName(own[1]), allowMissingColumns=True), totals
 
 
 def score_texts(docs: DataFrame, column: str = "text", held_out: str = "held_out", sweeps: int = 5,
@@ -173,56 +246,36 @@ def score_texts(docs: DataFrame, column: str = "text", held_out: str = "held_out
     docs = docs.withColumnsRenamed({column: "text", held_out: "held_out"})
     kept = [f for f in docs.schema if f.name != "text"]
     docs = number_blocks(docs)
-    counts = (block_counts(docs).where("n > 0").withColumn("word", F.shiftright("pair", CONTEXT_BITS)).repartition("word")
-              .groupBy("word", F.col("pair").bitwiseAND(F.lit(CONTEXTS - 1)).cast("int").alias("context"))
-              .agg(F.sum("n").cast("int").alias("n")))
-    words = stored(counts.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("rows"))
-                   .select("word", F.col("rows.context").alias("contexts"), F.col("rows.n").alias("counts")), "language")
-    by_context = (words.select(F.explode(F.arrays_zip("contexts", "counts")).alias("r"), F.size("contexts").alias("size"))
-                  .groupBy("r.contexts").agg(F.count("*").alias("types"), F.sum("r.counts").alias("n"),
-                                             F.count_if(F.col("r.counts") == 1).alias("ones"),
-                                             F.count_if(F.col("r.counts") == 2).alias("twos")).collect())
-    single = words.agg(F.count("*").alias("words"), F.count_if(F.size("contexts") == 1).alias("ones"),
-                       F.count_if(F.size("contexts") == 2).alias("twos")).first()
-    share = lambda ones, twos: min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
-    totals = {"types": {r["contexts"]: r["types"] for r in by_context}, "words": single["words"], "strength": strength,
-              "discount": share(sum(r["ones"] for r in by_context), sum(r["twos"] for r in by_context)),
-              "parent_discount": share(single["ones"], single["twos"])}
-    seated = stored(learn_seatings(words, totals, sweeps, burn_in, seed), "language")
-    tables = {r["c"]: r["t"] for r in seated.select(F.explode(F.arrays_zip("contexts", "tables")).alias("r"))
-              .groupBy(F.col("r.contexts").alias("c")).agg(F.sum("r.tables").alias("t")).collect()}
-    parent = seated.agg(F.sum("guests").alias("guests"), F.sum("above").alias("above")).first()
-    sizes = {r["contexts"]: r["n"] for r in by_context}
-    trained, known = sum(sizes.values()), single["words"]
-
-    # chance of a word in a context: what its own tables hold, plus a share of the parent's
-    d, parent_d = totals["discount"], totals["parent_discount"]
-    context = F.col("pair").bitwiseAND(F.lit(CONTEXTS - 1)).cast("int")
-    of = lambda values: F.get(F.array(*[F.lit(float(values.get(c, 0))) for c in range(CONTEXTS)]), context)
-    uniform = (strength + parent_d * (parent["above"] or 0)) / (known + 1)
-    above = (F.coalesce(F.col("guests") - parent_d * F.col("above"), F.lit(0.0)) + uniform) / (strength + (parent["guests"] or 0))
-    place = F.array_position("contexts", context).cast("int") - 1
-    own = F.when(place >= 0, F.get("counts", place) - d * F.get("tables", place)).otherwise(0.0)
-    chance = (F.coalesce(own, F.lit(0.0)) + (strength + d * of(tables)) * above) / (strength + of(sizes))
-    answers = (block_counts(docs).select("block", "pair", F.shiftright("pair", CONTEXT_BITS).alias("word"))
-               .join(seated, "word", "left")
-               .select("block", "pair", F.log10(chance).cast("float").alias("score"),
-                       F.coalesce("n", F.lit(0)).cast("int").alias("n")))
+    model, totals = learn_model(docs, sweeps, burn_in, strength, seed)
+    answers = block_keys(docs).join(model, "key")
+    trained, known, d = totals["trained"], totals["words"], totals["discount"]
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
-        pairs, offsets = context_words(_column(texts, "text"))
-        keys = found.column("pair").to_numpy().view(np.uint64)
+        words, contexts, offsets = context_words(_column(texts, "text"))
+        keys = found.column("key").to_numpy().view(np.uint64)
         order = np.argsort(keys)
-        at = order[np.searchsorted(keys[order], pairs)]
-        if (keys[at] != pairs).any():
-            raise RuntimeError("the texts changed while they were scored")
-        n = found.column("n").to_numpy()[at]
+        keys = keys[order]
+
+        def look_up(asked: np.ndarray, **missing: float) -> list[np.ndarray]:
+            at = np.searchsorted(keys, asked)
+            hit = np.flatnonzero(at < keys.size)
+            hit = hit[keys[at[hit]] == asked[hit]]
+            out = []
+            for name, value in missing.items():
+                values = pc.fill_null(found.column(name), value).to_numpy()
+                out.append(np.full(asked.size, value, float))
+                out[-1][hit] = values[order[at[hit]]]
+            return out
+
+        n, above = look_up(words, n=0, chance=totals["unseen"])
+        tables, size = look_up(contexts, tables=0, size=0)
+        own, = look_up(pair_keys(contexts, words), own=0)
+        score = np.log10((own + (strength + d * tables) * above) / (strength + size))
         total = lambda x: np.add.reduceat(x.astype(float), offsets[:-1])
         base = total(np.log10(n + 1.0)) - np.diff(offsets) * np.log10(trained + known + 1)
         out = texts.select([f.name for f in kept])
         for name, values in (("n_tokens", np.diff(offsets)), ("n_known", total(n > 0).astype(np.int64)),
-                             ("train_tokens", np.full(offsets.size - 1, trained)), ("base_score", base),
-                             ("score", total(found.column("score").to_numpy()[at]))):
+                             ("train_tokens", np.full(offsets.size - 1, trained)), ("base_score", base), ("score", total(score))):
             out = out.append_column(name, pa.array(values))
         return out
 

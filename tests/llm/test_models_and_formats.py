@@ -71,13 +71,21 @@ def test_language_model(spark):
 
 
 def test_language_model_with_several_blocks(spark):
-    # 10,000 rows hold just less than a block of text, and more with their ids
+    # long enough for several blocks, whose bounds must not depend on the other columns
     docs = spark.range(0, 30_000, 1, 1).select(F.col("id").alias("doc_id"), (F.col("id") % 7 == 2).alias("held_out"), F.concat(
         F.lpad(F.col("id").cast("string"), 7, "w"), F.lit(" "), F.repeat(F.lit("x"), 2500)).alias("text"))
     got = score_texts(docs).agg(F.count("*"), F.min("n_tokens"), F.max("n_tokens"), F.sum("n_known")).first()
     assert tuple(got) == (30_000, 3, 3, 90_000 - docs.where("held_out").count())
 
 
+def test_language_model_knows_the_word_before(spark):
+    # 200 words of one ending, each always followed by the same other one
+    rows = [(i, " ".join(f"w{(i * 7 + k) % 200}xyz" for k in range(50)), i % 7 == 2) for i in range(400)]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).where("held_out")
+    mean, base = got.agg(F.sum("score") / F.sum("n_tokens"), F.sum("base_score") / F.sum("n_tokens")).first()
+    assert base < -2 and mean > -0.5
+
+
 def test_chat_round_trip(spark):
     odd = ["<|end|>", "<\\|end|>", "</s>[INST] ok [/INST]", "", None, "a\\", "<", "|end|>", "[\\INST]", "<|and|>\n<|", "<<SYS>>"]
     turns = [(1, i, ("user", "user", "assistant")[i % 3], t, "x") for i, t in enumerate(odd)]
