@@ -2,7 +2,9 @@
 
 Each record is a gzip member of its own. When a member or record fails its
 checks, the reader looks for the next valid member or version line, goes on
-there and reports the bytes in between as a gap.
+there and reports the bytes in between as a gap. The same goes for the unpacked
+data of a member that holds several records. What is read from a member, and
+gaps inside it, are reported at the member's place.
 """
 
 from __future__ import annotations
@@ -68,40 +70,61 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int] | None:
             "payload": None if revisit else payload}, stop + 4
 
 
-def _member(data: memoryview, at: int) -> tuple[bytes, int] | None:
-    """The content of the gzip member at ``at`` and its end, if it is valid."""
+def _member(data: memoryview, at: int) -> tuple[bytes, int, bool]:
+    """What can be unpacked of the gzip member at ``at``, where that ends, and
+    whether the member is whole."""
     machine, out = zlib.decompressobj(31), []
-    try:
-        for start in range(at, len(data), CHUNK):
+    for start in range(at, len(data), CHUNK):
+        before = machine.copy()
+        try:
             out.append(machine.decompress(data[start:start + CHUNK]))
-            if machine.eof:
-                return b"".join(out), min(start + CHUNK, len(data)) - len(machine.unused_data)
-    except zlib.error:
-        pass
-    return None
+        except zlib.error:
+            # an error drops all that its call unpacked: go up to it byte by byte
+            for stop in range(start, min(start + CHUNK, len(data))):
+                try:
+                    out.append(before.decompress(data[stop:stop + 1]))
+                except zlib.error:
+                    return b"".join(out), stop, False
+        if machine.eof:
+            return b"".join(out), min(start + CHUNK, len(data)) - len(machine.unused_data), True
+    return b"".join(out), len(data), False
+
+
+def _unpacked_records(data: bytes) -> list[dict | None]:
+    """The records in a member's content, with None for each gap."""
+    found, at = [], 0
+    while at < len(data):
+        if record := parse_record(data, at):
+            found.append(record[0])
+            at = record[1]
+        else:
+            if not found or found[-1] is not None:
+                found.append(None)
+            version = VERSION.search(data, at + 1)
+            at = version.start() if version else len(data)
+    return found
 
 
 def read_records(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
     """(start, end, record) of all that can be read; the record of a gap is None."""
     view, at, lost = memoryview(data), 0, None
     while at < len(data):
-        found, end = [], at
+        found, end, whole = [], at, True
         if data.startswith(MEMBER, at):
-            member = _member(view, at)
-            if member:
-                inner, place = member[0], 0
-                while place < len(inner) and (record := parse_record(inner, place)):
-                    found.append(record[0])
-                    place = record[1]
-                end = member[1] if place == len(inner) else at
+            inner, stop, whole = _member(view, at)
+            found = _unpacked_records(inner)
+            if not whole:
+                found = found[:-1]  # the last one reaches to the damage
+            if whole or any(found):
+                end = stop
         elif record := parse_record(data, at):
             found, end = [record[0]], record[1]
         if end > at:
             if lost is not None:
                 yield lost, at, None
-                lost = None
             for record in found:
                 yield at, end, record
+            lost = None if whole else at
             at = end
         else:
             lost = at if lost is None else lost

@@ -7,6 +7,7 @@ import gzip
 import os
 import random
 import tempfile
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,17 @@ def test_archives_round_trip_and_salvage(spark):
         assert found[1][:2] == (len(parts[0]), len(parts[0]) + len(parts[1]))
         assert [r and r["record_id"] for *_, r in read_records(b"".join(parts)[:-5])] == ["0", "1", "2", None]
     assert list(read_records(b"")) == [] and [r for *_, r in read_records(b"junk")] == [None]
+
+
+def test_salvage_inside_a_member():
+    pick = random.Random(3)
+    records = [make_record(i, "u", pick.randbytes(50_000), None, "2020-01-01T00:00:00Z") for i in range(5)]
+    ids = lambda data: [r and r["record_id"] for *_, r in read_records(data)]
+    spoiled = bytearray(b"".join(records))
+    spoiled[len(records[0]) + 1000] ^= 1  # made-up damage, before and after compression
+    assert ids(gzip.compress(bytes(spoiled)) + gzip.compress(records[0])) == ["0", None, "2", "3", "4", "0"]
+    member = gzip.compress(b"".join(records))
+    assert ids(member[:len(member) // 2]) == ["0", "1", None]
+    broken = bytearray(zlib.compress(b"".join(records), wbits=31))
+    broken[-8] ^= 1  # the checksum
+    assert ids(bytes(broken) + gzip.compress(records[0])) == ["0", "1", "2", "3", None, "0"]
