@@ -1,11 +1,12 @@
 """Finds personal data and the words that give it away.
 
 Email and network addresses, payment cards and phone numbers are found by
-their form. Words near them can reveal them even after removal: a name that
-occurs only beside one address tells which address stood there. How much a
-term discloses an entity is their pointwise mutual information over the corpus
-as a share of the entity's own information: 1 when the term determines the
-entity. Terms past one threshold are generalised, past a higher one removed.
+their form. Other words can reveal them even after removal: a name that occurs
+only in texts with one address tells which address stood there. How much a term
+discloses an entity is their pointwise mutual information over the corpus's
+documents as a share of the entity's own information: 1 when the term determines
+the entity. Terms past one threshold are generalised, past a higher one removed,
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.llm.scan import append_columns, byte_slices, find_words, release_memory, stored, word_bytes
+from bidlens.llm.scan import append_columns, find_words, lists, stored, word_bytes
 
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -35,9 +36,7 @@ NEAR_CHARACTERS = 60
 
 SPAN = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
                      T.StructField("end", T.LongType())])
-NEARBY = T.StructType([T.StructField("entity", T.LongType()), T.StructField("term", T.LongType()),
-                       T.StructField("start", T.LongType()), T.StructField("end", T.LongType()),
-                       T.StructField("place", T.LongType())])
+FOUND = T.StructType([T.StructField("entity", T.LongType()), T.StructField("place", T.LongType())])
 
 
 def luhn(digits: str) -> bool:
@@ -68,65 +67,76 @@ def find_personal(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _nearby(text: str) -> list[dict]:
-    """The terms around each piece of personal data."""
-    spans = find_personal(text)
+def _entities(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
+    """Each piece of personal data with a digest of the terms around it."""
     rows = []
     for _, start, end in spans:
-        entity = xxhash.xxh64_intdigest(text[start:end].lower()) >> 1
         low, high = max(0, start - NEAR_CHARACTERS), min(len(text), end + NEAR_CHARACTERS)
-        near = [m for m in TERM.finditer(text, low, high)
+        near = [m[0].lower() for m in TERM.finditer(text, low, high)
                 if (low == 0 or m.start() > low) and (high == len(text) or m.end() < high)
                 and not any(m.start() < e and s < m.end() for _, s, e in spans)]
-        place = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in near)) >> 1
-        rows += [{"entity": entity, "word": m[0], "start": m.start(), "end": m.end(), "place": place} for m in near]
+        rows.append({"entity": xxhash.xxh64_intdigest(text[start:end].lower()) >> 1,
+                     "place": xxhash.xxh64_intdigest(" ".join(near)) >> 1})
     return rows
 
 
-def terms_nearby(docs: DataFrame, column: str) -> DataFrame:
-    """One row per term beside personal data, with the text's digest."""
+def _without(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with a space for each piece of personal data."""
+    out, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        out.append(text[at:max(at, start)])
+        at = max(at, end)
+    return " ".join([*out, text[at:]])
+
+
+def _distinct_terms(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the distinct terms of each text, and the texts' offsets."""
+    words = find_words(pa.array(texts, pa.string()), word_bytes(TERM_SEPARATORS))
+    of = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    order = np.lexsort((words.hashes, of))
+    terms, of = words.hashes[order], of[order]
+    new = np.r_[True, (terms[1:] != terms[:-1]) | (of[1:] != of[:-1])][:terms.size]
+    return terms[new].view(np.int64), np.searchsorted(of[new], np.arange(len(texts) + 1))
+
+
+def document_terms(docs: DataFrame, column: str) -> DataFrame:
+    """(``text_key``, ``found``, ``terms``): per document the digest of its text,
+    its personal data and its distinct other terms."""
     def find(texts: pa.Array) -> list:
-        rows = [_nearby(t or "") for t in texts.to_pylist()]
-        words = pa.array([r["word"] for near in rows for r in near], pa.string())
-        hashes = iter(find_words(words, word_bytes(TERM_SEPARATORS)).hashes.view(np.int64).tolist())
-        for r in (r for near in rows for r in near):
-            r["term"] = next(hashes)
-        return [rows]
-
-    found = append_columns(docs.select(column), column, [T.StructField("near", T.ArrayType(NEARBY))], find)
-    return found.where(F.size("near") > 0).select(F.sha2(column, 256).alias("text_key"), F.inline("near"))
-
-
-def term_counts(docs: DataFrame, column: str) -> DataFrame:
-    """(``term``, ``n``): occurrences of every term, summed per slice of texts."""
-    def count(batches):
-        for batch in batches:
-            for part in byte_slices(batch, "text"):
-                terms, n = np.unique(find_words(part.column(0), word_bytes(TERM_SEPARATORS)).hashes, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], names=["term", "n"])
-        release_memory()
-
-    return docs.select(F.col(column).alias("text")).mapInArrow(count, "term long, n long")
-
-
-def disclosure(nearby: DataFrame, counts: DataFrame, least_places: int) -> DataFrame:
-    """(``entity``, ``term``, ``share``): the mutual information of entity and
-    term as a share of the entity's information. Pairs need ``least_places``
-    different surroundings, so copies of one text prove nothing."""
-    pairs = stored(nearby.groupBy("entity", "term").agg(F.count("*").alias("together"),
-                                                        F.count_distinct("place").alias("places"))
+        texts = [t or "" for t in texts.to_pylist()]
+        spans = [find_personal(t) for t in texts]
+        terms, offsets = _distinct_terms([_without(t, s) if s else t for t, s in zip(texts, spans)])
+        return [[_entities(t, s) for t, s in zip(texts, spans)], lists(offsets, pa.array(terms))]
+
+    keyed = docs.select(F.col(column).alias("text"), F.sha2(column, 256).alias("text_key"))
+    return append_columns(keyed, "text", [T.StructField("found", T.ArrayType(FOUND)),
+                                          T.StructField("terms", T.ArrayType(T.LongType()))], find, drop=("text",))
+
+
+def disclosing_terms(rows: DataFrame, n_docs: int, least_places: int, generalise: float) -> DataFrame:
+    """(``term``, ``share``): terms that disclose an entity, with the largest
+    mutual information of the two as a share of the entity's information.
+    Pairs need ``least_places`` different surroundings of the entity, so copies
+    of one text prove nothing."""
+    mentions = stored(rows.where(F.size("found") > 0).withColumn("doc", F.monotonically_increasing_id())
+                      .select("doc", "found", "terms"), "privacy")
+    places = mentions.select("doc", F.inline(F.array_distinct("found")))
+    entities = (places.groupBy("entity").agg(F.count_distinct("doc").alias("n_entity"), F.count_distinct("place").alias("places"))
+                .where(F.col("places") >= least_places).drop("places"))
+    # one row per surrounding; the first of a document counts the document
+    first = F.row_number().over(Window.partitionBy("doc", "entity").orderBy("place")) == 1
+    seen = places.join(entities.select("entity"), "entity").withColumn("first", first.cast("int"))
+    pairs = stored(seen.join(mentions.select("doc", "terms"), "doc").select("entity", "place", "first", F.explode("terms").alias("term"))
+                   .groupBy("entity", "term").agg(F.sum("first").alias("together"), F.count_distinct("place").alias("places"))
                    .where(F.col("places") >= least_places), "privacy")
-    entities = nearby.select("entity", "text_key", "place").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    # whole-corpus counts of the terms in question, and of all terms under a null
-    asked = pairs.select("term", F.lit(True).alias("asked")).distinct()
-    summed = (counts.join(asked, "term", "left").groupBy(F.when(F.col("asked"), F.col("term")).alias("term"))
-              .agg(F.sum("n").alias("n_term")))
-    summed = stored(summed, "privacy")
-    total = summed.agg(F.sum("n_term")).first()[0] or 1
-    information = F.log(F.lit(float(total)) / F.col("n_entity"))
-    mutual = F.log(F.col("together") * float(total) / (F.col("n_term") * F.col("n_entity")))
-    return (pairs.join(entities, "entity").join(summed, "term")
-            .select("entity", "term", (mutual / F.greatest(information, F.lit(1e-9))).alias("share")))
+    counts = (rows.select(F.explode("terms").alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
+              .groupBy("term").agg(F.count("*").alias("n_term")))
+    total = float(max(1, n_docs))
+    information = F.log(F.lit(total) / F.col("n_entity"))
+    mutual = F.log(F.col("together") * total / (F.col("n_term") * F.col("n_entity")))
+    return (pairs.join(entities, "entity").join(counts, "term")
+            .groupBy("term").agg(F.max(mutual / F.greatest(information, F.lit(1e-9))).alias("share"))
+            .where(F.col("share") >= generalise))
 
 
 def _redact(text: str, spans: list[dict]) -> str:
@@ -150,19 +160,34 @@ def sanitize(docs: DataFrame, column: str = "text", least_places: int = 3, gener
     Null and empty texts have no spans. ``spans`` replaces an input column of
     its name. See ``redact`` for the cleaned texts.
     """
-    nearby = stored(terms_nearby(docs, column), "privacy")
-    shares = disclosure(nearby, term_counts(docs, column), least_places).where(F.col("share") >= generalise)
-    kind = F.when(F.col("share") >= remove, "removed").otherwise("term")
-    more = stored(nearby.join(shares, ["entity", "term"]).groupBy("text_key")
-                  .agg(F.array_sort(F.collect_set(F.struct(kind.alias("kind"), "start", "end"))).alias("_more")), "privacy")
-
-    def find(texts: pa.Array) -> list:
-        return [[[dict(zip(("kind", "start", "end"), s)) for s in find_personal(t or "")] for t in texts.to_pylist()]]
-
-    found = append_columns(docs, column, [T.StructField("spans", T.ArrayType(SPAN))], find)
-    return (found.withColumn("text_key", F.sha2(column, 256)).join(more, "text_key", "left")
-            .withColumn("spans", F.when(F.col("_more").isNull(), F.col("spans")).otherwise(F.concat("spans", "_more")))
-            .drop("text_key", "_more"))
+    rows = document_terms(docs, column)
+    shares = stored(disclosing_terms(rows, docs.count(), least_places, generalise), "privacy")
+    telling = stored(rows.select("text_key", F.explode("terms").alias("term")).join(shares, "term").groupBy("text_key")
+                     .agg(F.collect_set("term").alias("_terms"), F.collect_set(F.when(F.col("share") >= remove, F.col("term"))).alias("_gone")),
+                     "privacy")
+
+    def find(texts: pa.Array, terms: pa.Array, gone: pa.Array) -> list:
+        found = []
+        for text, known, removed in zip(texts.to_pylist(), terms.to_pylist(), gone.to_pylist()):
+            spans = find_personal(text or "")
+            if known:
+                known, removed, taken = set(known), set(removed), sorted((s, e) for _, s, e in spans)
+                words, at, free = [], 0, 0
+                for m in TERM.finditer(text):
+                    while at < len(taken) and taken[at][0] < m.end():
+                        free, at = max(free, taken[at][1]), at + 1
+                    if m.start() >= free:
+                        words.append(m)
+                hashes = find_words(pa.array([m[0] for m in words], pa.string()), word_bytes(TERM_SEPARATORS)).hashes
+                spans += sorted(("removed" if h in removed else "term", *m.span())
+                                for m, h in zip(words, hashes.view(np.int64).tolist()) if h in known)
+            found.append([dict(zip(("kind", "start", "end"), s)) for s in spans])
+        return [found]
+
+    keyed = docs.withColumn("_key", F.sha2(column, 256))
+    joined = keyed.join(telling.withColumnRenamed("text_key", "_key"), "_key", "left")
+    return append_columns(joined, column, [T.StructField("spans", T.ArrayType(SPAN))], find,
+                          drop=("_key", "_terms", "_gone"), also=("_terms", "_gone"))
 
 
 def redact(docs: DataFrame, column: str = "text") -> DataFrame:

@@ -123,6 +123,16 @@ def test_personal_data(spark):
     assert sanitize(docs.limit(0)).count() == 0
 
 
+def test_disclosing_terms_are_marked_everywhere(spark):
+    # the name and the address are made up
+    texts = [f"{w} Zorblatt {'and so on ' * 20} {w} {w}x zed@mail.example.com" for w in ("one", "two", "six", "ten")]
+    texts += ["Later zorblatt left."] + ["and so on"] * 200
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]] for r in sanitize(docs).collect()}
+    assert all(spans[i] == ["zed@mail.example.com", "Zorblatt"] for i in range(4))
+    assert spans[4] == ["zorblatt"] and not any(spans[i] for i in range(5, 205))
+
+
 def test_fingerprints(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
     lexicon = learn_band(docs, most=0.9)
