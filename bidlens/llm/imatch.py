@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Random subsets: how many hold one in so many terms of the lexicon. Long texts
-# share the sparse subsets, short ones the dense.
-SUBSETS = {64: 4, 256: 24, 1024: 24}
+# Random subsets: how many hold one in so many terms of the lexicon. The first 64
+# hold every term, so that short texts have some, too; long texts also share the
+# sparser ones. The numbers are even: subsets are summed up in pairs.
+SUBSETS = {64: 64, 256: 24, 1024: 24}
 
 
 def distinct_terms(text: Column) -> Column:
@@ -45,7 +46,12 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: s
     summed up where the text is read.
     """
     hashed = F.shiftright(F.xxhash64("term", F.lit("set")), 33).cast("int")
-    subsets = [F.bit_xor(F.when(F.col(f"in_{d}") == i, hashed)) for d, n in SUBSETS.items() for i in range(n)]
+    # two subsets share a 64-bit sum, which keeps the aggregation small enough to be compiled
+    half = lambda d: F.when(F.col(f"in_{d}") % 2 == 0, hashed.cast("long")).otherwise(hashed.cast("long") * (1 << 32))
+    pairs = {f"_{d}_{i}": F.bit_xor(F.when(F.floor(F.col(f"in_{d}") / 2) == i, F.col(f"half_{d}")))
+             for d, n in SUBSETS.items() for i in range(n // 2)}
+    subsets = [F.nullif(part.cast("int"), F.lit(0)) for name in pairs
+               for part in (F.col(name).bitwiseAND(F.lit(0x7FFFFFFF)), F.shiftright(name, 32))]
     # the empty term, which no subset holds, keeps texts without kept terms
     marked = lexicon.unionByName(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")),
                                  allowMissingColumns=True)
@@ -53,7 +59,9 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: s
     first = next(iter(SUBSETS))
     whole = F.bit_xor(F.when(F.col(f"in_{first}").isNotNull(), hashed))
     return (texts.select(*keys, F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
-            .join(F.broadcast(marked), "term").groupBy(*keys).agg(F.array(whole, *subsets).alias("prints")))
+            .join(F.broadcast(marked), "term").withColumns({f"half_{d}": half(d) for d in SUBSETS})
+            .groupBy(*keys).agg(whole.alias("_whole"), *[total.alias(name) for name, total in pairs.items()])
+            .select(*keys, F.array("_whole", *subsets).alias("prints")))
 
 
 def likeness(a: Column, b: Column) -> Column:

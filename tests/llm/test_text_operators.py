@@ -143,3 +143,9 @@ def test_fingerprints(spark, rows):
     assert set(by_id[80]) == set(by_id[81]) == {None} and text[80] is None
     pair = spark.createDataFrame([([1, None, 3], [1, None, 4]), ([None], [None])], "a array<int>, b array<int>")
     assert [r[0] for r in pair.select(likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0]
+
+
+def test_every_kept_term_is_in_a_subset(spark):
+    docs = spark.createDataFrame([(i, f"term{i // 2}") for i in range(200)], "doc_id long, text string")
+    got = fingerprint(docs, learn_band(docs), ["doc_id"]).collect()
+    assert len(got) == 200 and all(any(p is not None for p in r["prints"][1:]) for r in got)
