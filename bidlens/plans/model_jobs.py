@@ -20,9 +20,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.models.boosting import BaggedBoostingLearner
 from bidlens.models.crossfit import cross_fit
 from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
-from bidlens.models.learners import BaggingLearner, BoostingLearner, ForestLearner
+from bidlens.models.learners import BoostingLearner, ForestLearner
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
@@ -122,8 +123,8 @@ def forest_learner() -> ForestLearner:
     return ForestLearner(num_trees=100, subset="all", weighting="auto", seed=SEED)
 
 
-def boosting_learner(subset: str = "all") -> BoostingLearner:
-    return BoostingLearner(rounds=100, max_depth=3, step=0.1, subset=subset, seed=SEED)
+def boosting_learner() -> BoostingLearner:
+    return BoostingLearner(rounds=100, max_depth=3, step=0.1, seed=SEED)
 
 
 def random_forest_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +150,7 @@ def weighted_boosting_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def bagged_boosting_scores(spark: SparkSession, root: str) -> DataFrame:
     data = model_data(spark, root, 63)
-    learner = BaggingLearner(boosting_learner(), n_bags=10, seed=SEED)
+    learner = BaggedBoostingLearner(seed=SEED)
     return _unlabelled_scores(learner.fit(data.train), data)
 
 
@@ -267,7 +268,7 @@ def score_bagged_boosting(spark: SparkSession, root: str) -> DataFrame:
     """Main recipe: standardized degree-2 expansion of the 63 features,
     ten-fold cross-fitted sigmoid calibration over bags of 10 boosted-tree
     ensembles (100 trees, depth 3, rate 0.1, 400 candidate terms per split)."""
-    learner = BaggingLearner(boosting_learner(subset="400"), n_bags=10, seed=SEED)
+    learner = BaggedBoostingLearner(candidates=400, seed=SEED)
     return _recipe(spark, root, "score_bagged_boosting", 63, "poly", learner, "sigmoid")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from bidlens.models.boosting import BaggedBoostingLearner, bin_edges
 from bidlens.models.crossfit import cross_fit
 from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
 from bidlens.models.learners import BaggingLearner, BoostingLearner, ForestLearner
@@ -112,3 +113,40 @@ def test_save_reload_job_scores_every_wanted_bidder(spark, data_dir):
     wanted = {r[0] for r in score_jobs.write_submission(spark, root).collect()}
     assert set(got) == wanted
     assert all(0.0 <= p <= 1.0 for p in got.values())
+
+
+def test_many_ensembles_grow_together(spark, planted):
+    train, test = planted
+    folds = stratified_fold_ids(train.select("bidder_id", "outcome"), 3)
+    data = train.join(folds.select("bidder_id", "fold"), "bidder_id")
+    learner = BaggedBoostingLearner(rounds=12, bags=3, seed=4)
+    together = learner.fit_folds(data, [0, 1, 2])
+    alone = learner.fit(data.where("fold <> 1"))
+    assert held_out_auc(together[1], test) > 0.9
+    pair = [[r[0] for r in m.score(test, "s_").orderBy("bidder_id").select("s_prob").collect()] for m in (together[1], alone)]
+    # Bin edges come from all folds, so the two agree closely and not to the last digit.
+    assert np.corrcoef(*pair)[0, 1] > 0.98
+
+
+def test_one_tree_equals_brute_force(spark, planted):
+    """The first split of a tree maximizes the gain over all features and bins."""
+    train, _ = planted
+    model = BaggedBoostingLearner(rounds=1, depth=1, bags=1, step=1.0).fit(train)
+    rows = train.select("features", "outcome").collect()
+    x, y = np.array([r[0].toArray() for r in rows]), np.array([r[1] for r in rows])
+    start = np.log((y.sum() + 0.5) / ((1 - y).sum() + 0.5))
+    p = 1 / (1 + np.exp(-start))
+    slope, curve = p - y, np.full(len(y), p * (1 - p))
+    value = lambda rows: slope[rows].sum() ** 2 / (curve[rows].sum() + 1)
+    best = max((value(x[:, f] <= e) + value(x[:, f] > e), f, e)
+               for f, edges in enumerate(bin_edges(train)) for e in edges[np.isfinite(edges)])
+    assert (model.feature[0, 0, 0], model.cut[0, 0, 0]) == best[1:]
+    left = x[:, best[1]] <= best[2]
+    expected = [-slope[r].sum() / (curve[r].sum() + 1) for r in (left, ~left)]
+    assert np.allclose(model.leaf[0, 0], expected) and np.isclose(model.start[0], start)
+
+
+def test_boosting_takes_one_class_and_constant_features(spark):
+    rows = table(spark, np.ones((30, 3)), np.zeros(30))
+    scores = BaggedBoostingLearner(rounds=2, bags=2).fit(rows).score(rows, "s_").select("s_prob").collect()
+    assert all(0 <= r[0] < 0.1 for r in scores)
