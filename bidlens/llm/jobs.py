@@ -14,7 +14,9 @@ from bidlens.llm.pitman_yor import score_texts
 from bidlens.llm.privacy import KINDS, sanitize
 from bidlens.llm.quality import fit_quality, score_quality
 from bidlens.llm.simhash import near_duplicates
+from bidlens.llm.token_counts import count_tokens
 from bidlens.llm.toxicity import learn_lexicon, score_toxicity
+from bidlens.llm.whitening import whiten
 from bidlens.sources.tables import read_table
 
 
@@ -86,3 +88,18 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     found = near_duplicates(read_table(spark, root, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                         "component_id")
+
+
+def token_counts(spark: SparkSession, root: str, limit: int = 512) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it has over ``limit``
+    tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return count_tokens(docs, tokenizer).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector and each of the 32 strongest components: the whitened value."""
+    found = whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
