@@ -28,30 +28,32 @@ FEATURES = "features"
 WEIGHT = "weight"
 
 
-def class_weight_column(train: DataFrame, scheme: str | None, n_other: int = 0) -> Column:
-    """Weight expression for the training rows.
+def class_weights(n: int, p: int, scheme: str | None, n_other: int = 0) -> tuple[float, float]:
+    """Weights of negative and positive rows among ``n`` with ``p`` positives.
 
     ``auto``: 2 * (n - n_c) / n per class (inverse frequency, mean 1).
     ``boost``: (n + n_other) / n, times negatives / positives for positives.
     ``None``: 1.0.
     """
     if scheme is None:
-        return F.lit(1.0)
-    counts = train.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col(LABEL) == 1.0).alias("p")).collect()[0]
-    n, p = counts["n"], counts["p"]
-    neg = n - p
+        return 1.0, 1.0
     if scheme == "auto":
-        w1 = 2.0 * (n - p) / n if n else 1.0
-        w0 = 2.0 * (n - neg) / n if n else 1.0
-        return F.when(F.col(LABEL) == 1.0, F.lit(w1)).otherwise(F.lit(w0))
+        return (2.0 * p / n, 2.0 * (n - p) / n) if n else (1.0, 1.0)
     if scheme == "boost":
         base = (n + n_other) / n if n else 1.0
-        up = neg / p if p else 1.0
-        return F.when(F.col(LABEL) == 1.0, F.lit(base * up)).otherwise(F.lit(base))
+        return base, base * ((n - p) / p if p else 1.0)
     raise ValueError(f"unknown weighting {scheme}")
 
 
+def class_weight_column(train: DataFrame, scheme: str | None, n_other: int = 0) -> Column:
+    """Weight expression for the training rows."""
+    if scheme is None:
+        return F.lit(1.0)
+    n, p = train.agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1.0)).first()
+    negative, positive = class_weights(n, p, scheme, n_other)
+    return F.when(F.col(LABEL) == 1.0, F.lit(positive)).otherwise(F.lit(negative))
+
+
 def with_weight(train: DataFrame, scheme: str | None, n_other: int,
                  sample_weight: str | None) -> DataFrame:
     w = class_weight_column(train, scheme, n_other)
