@@ -133,3 +133,29 @@ def binary_auc(scored: DataFrame, label: str = "label", score: str = "score") ->
                           F.col(score).cast("double").alias("score"))
     row = fold_auc(pairs).select("auc").collect()
     return float(row[0][0]) if row else float("nan")
+
+
+def blend_auc(scores: DataFrame, runs: list[str], points: int = GRID_POINTS) -> DataFrame:
+    """Cross-validated AUC of every blend of stored runs, in one pass.
+
+    ``scores`` has ``fold``, ``label`` and ``predictions``, which maps each run to
+    its score. A blend is a bit mask over the runs; its curves are kept apart by
+    numbering (blend, fold) instead of fold. Returns ``members``, ``n_members``,
+    ``n_folds`` (those with both classes) and ``auc``, null without any."""
+    runs = sorted(runs)
+    chosen = lambda mask: F.array(*[F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.lit(r)) for i, r in enumerate(runs)])
+    rows = scores.withColumn("blend", F.explode(F.sequence(F.lit(1), F.lit((1 << len(runs)) - 1))))
+    members = F.array_compact(chosen(F.col("blend")))
+    total = F.aggregate(members, F.lit(0.0), lambda acc, run: acc + F.element_at("predictions", run))
+    pairs = rows.select((F.col("blend") * 1_000_000 + F.col("fold")).alias("fold"), "label",
+                        F.round(total / F.size(members), 12).alias("score"))
+    last = points - 1
+    grid = roc_grid(pairs, points).withColumn("blend", F.floor(F.col("fold") / 1_000_000).cast("int"))
+    mean = grid.groupBy("blend", "grid_index").agg(F.avg("tpr").alias("tpr"), F.count(F.lit(1)).alias("folds"))
+    inner = F.when((F.col("grid_index") > 0) & (F.col("grid_index") < last), F.col("tpr"))
+    # The mean curve runs from 0 to 1, so the trapezoids add up to this.
+    areas = mean.groupBy("blend").agg(((F.sum(inner) + 0.5) / last).alias("auc"), F.max("folds").cast("int").alias("n_folds"))
+    blends = scores.sparkSession.range(1, 1 << len(runs)).select(F.col("id").cast("int").alias("blend"))
+    return blends.join(areas, "blend", "left").select(
+        F.array_join(F.array_compact(chosen(F.col("blend"))), "+").alias("members"),
+        F.bit_count("blend").cast("int").alias("n_members"), F.coalesce("n_folds", F.lit(0)).alias("n_folds"), "auc")

@@ -155,3 +155,31 @@ def shared_address_profile(bids: DataFrame, column: str = "ip") -> DataFrame:
                  F.count_if(F.col("_k") > 1).alias("n_shared_ips"),
                  F.max("_k").alias("max_bidders_per_ip"),
                  F.avg("_k").alias("mean_bidders_per_ip")))
+
+
+def shared_value_profile(bids: DataFrame, columns: list[str]) -> DataFrame:
+    """Per bidder and column: distinct non-NULL values used, how many of them
+    other bidders use too, and the largest and mean number of users per value.
+    Users are counted once per value, so no pair of bidders is formed."""
+    cells = bids.where(F.col(ENTITY).isNotNull()).select(ENTITY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])))
+    used = cells.where(F.col("value").isNotNull()).distinct()
+    users = used.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("users"))
+    return used.join(users, ["column_name", "value"]).groupBy(ENTITY, "column_name").agg(
+        F.count(F.lit(1)).alias("n_values"), F.count_if(F.col("users") > 1).alias("n_shared"),
+        F.max("users").alias("max_bidders"), F.avg("users").alias("mean_bidders"))
+
+
+def robot_impact(bids: DataFrame, robots: DataFrame) -> DataFrame:
+    """Per auction: distinct bids and bidders, the ``robots`` (bidder_id) among
+    them, the share of bids they placed and whether the last bid is theirs.
+    Bids are counted per (auction, bidder) first, so a popular auction arrives
+    as one row for each of its bidders."""
+    rows = bids.where(F.col("auction").isNotNull()).groupBy("auction", ENTITY).agg(
+        F.count_distinct(EVENT_ID).alias("n"), F.max(F.struct(TIME, EVENT_ID)).alias("last"))
+    marked = robots.select(ENTITY, F.lit(True).alias("robot")).distinct()
+    rows = rows.join(marked, ENTITY, "left").withColumn("robot", F.coalesce("robot", F.lit(False)))
+    return rows.groupBy("auction").agg(
+        F.sum("n").alias("n_bids"), F.count(ENTITY).alias("n_bidders"), F.count_if("robot").alias("n_robots"),
+        (F.sum(F.when(F.col("robot"), F.col("n")).otherwise(0)) / F.sum("n")).alias("robot_bid_share"),
+        F.max_by("robot", "last").alias("last_by_robot"))

@@ -66,3 +66,24 @@ def score_accuracy(scores: DataFrame, labelled: DataFrame) -> DataFrame:
                                F.count_if(cls == F.col(LABEL)).alias("n_correct")))
     return agg.select("run", F.col("n").cast("long"), F.col("n_correct").cast("long"),
                       (F.col("n_correct") / F.col("n")).alias("accuracy"))
+
+
+def calibration_bands(scores: DataFrame, labelled: DataFrame, bands: int = 10) -> DataFrame:
+    """Per run and score band with held-out labelled bidders: their number,
+    their mean prediction and the share of robots among them."""
+    edges = F.array(*[F.lit(b / bands) for b in range(1, bands)])
+    band = F.size(F.filter(edges, lambda e: e <= F.col("prediction"))).alias("band")
+    pairs = scores.where(F.col("fold").isNotNull()).join(labelled.select(ENTITY, LABEL), ENTITY)
+    return pairs.groupBy("run", band).agg(F.count(F.lit(1)).alias("n"), F.avg("prediction").alias("mean_prediction"),
+                                          F.avg((F.col(LABEL) == 1.0).cast("int")).alias("robot_share"))
+
+
+def predicted_positives(scores: DataFrame, bidders: DataFrame) -> DataFrame:
+    """Per run: how many of ``bidders`` it scores, how many of them it takes for
+    robots (prediction above 0.5), their share and the mean prediction."""
+    chosen = scores.join(bidders.select(ENTITY, F.lit(True).alias("wanted")), ENTITY, "left").where
+    counts = chosen("wanted").groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") > 0.5).alias("n_predicted"),
+                                                 F.avg("prediction").alias("mean_prediction"))
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return scores.select("run").distinct().join(counts, "run", "left").select(
+        "run", none("n"), none("n_predicted"), (F.col("n_predicted") / F.col("n")).alias("predicted_rate"), "mean_prediction")

@@ -489,6 +489,116 @@ SELECT bidder_id, count(*) AS n_ips, count(*) FILTER (WHERE k > 1) AS n_shared_i
 FROM p JOIN k USING (ip) GROUP BY bidder_id
 """
 
+_ROSTER = """
+r AS (SELECT DISTINCT bidder_id, payment_account, address, 1 AS known, outcome FROM labelled_bidders
+      UNION SELECT DISTINCT bidder_id, payment_account, address, 0, NULL FROM scoring_bidders)"""
+
+LINKED_BIDDER_RINGS_SQL = f"""
+WITH RECURSIVE {_ROSTER.strip()},
+e AS (SELECT DISTINCT a.bidder_id AS a, b.bidder_id AS b FROM r a JOIN r b ON a.payment_account = b.payment_account
+      UNION SELECT DISTINCT a.bidder_id, b.bidder_id FROM r a JOIN r b ON a.address = b.address
+      UNION SELECT bidder_id, bidder_id FROM r),
+reach AS (SELECT a, b FROM e UNION SELECT reach.a, e.b FROM reach JOIN e ON reach.b = e.a),
+ring AS (SELECT a AS bidder_id, min(b) AS ring_id FROM reach GROUP BY a),
+f AS (SELECT bidder_id, max(known) AS known, count(*) FILTER (WHERE outcome = 1) > 0 AS robot FROM r GROUP BY bidder_id)
+SELECT bidder_id, ring_id, count(*) OVER w AS ring_size, sum(known) OVER w AS n_labelled,
+       count(*) FILTER (WHERE robot) OVER w AS n_robots
+FROM ring JOIN f USING (bidder_id) WINDOW w AS (PARTITION BY ring_id)
+"""
+
+ROSTER_ACCOUNT_SHARING_SQL = f"""
+WITH {_ROSTER.strip()},
+o AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY bidder_id ORDER BY known DESC) = 1),
+v AS (SELECT 'payment_account' AS attribute, payment_account AS value, known, outcome FROM o
+      UNION ALL SELECT 'address', address, known, outcome FROM o)
+SELECT attribute, value, count(*) AS n_bidders, sum(known) AS n_labelled,
+       count(*) FILTER (WHERE outcome = 1) AS n_robots,
+       count(*) FILTER (WHERE outcome = 1) / nullif(sum(known), 0) AS robot_share
+FROM v GROUP BY attribute, value
+"""
+
+AUCTION_RIVALRY_PROFILE_SQL = """
+WITH b AS (SELECT DISTINCT bid_id, bidder_id, auction, time FROM bids),
+o AS (SELECT *, row_number() OVER (PARTITION BY auction ORDER BY time, bid_id) AS n,
+             lag(bidder_id) OVER (PARTITION BY auction ORDER BY time, bid_id) AS before FROM b),
+t AS (SELECT *, max(CASE WHEN before <> bidder_id THEN n - 1 END) OVER (PARTITION BY auction ORDER BY n) AS other FROM o),
+s AS (SELECT t.*, t.time - p.time AS response, t.n = max(t.n) OVER (PARTITION BY t.auction) AS is_last
+      FROM t LEFT JOIN o p ON p.auction = t.auction AND p.n = t.other)
+SELECT bidder_id, count(DISTINCT auction) AS n_auctions, count(*) FILTER (WHERE is_last) AS n_last,
+       count(response) AS n_responses, min(response) AS min_response, median(response) AS median_response
+FROM s GROUP BY bidder_id
+"""
+
+RIVAL_ADDRESS_PAIRS_SQL = r"""
+WITH b AS (SELECT DISTINCT bidder_id, auction, ip FROM bids
+           WHERE regexp_full_match(ip, '((25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])[.]){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])'))
+SELECT x.bidder_id AS bidder_a, y.bidder_id AS bidder_b, count(DISTINCT auction) AS n_auctions, count(DISTINCT ip) AS n_ips
+FROM b x JOIN b y USING (auction, ip) WHERE x.bidder_id < y.bidder_id GROUP BY ALL
+"""
+
+CUSTOM_GAP_STATS_SQL = """
+WITH b AS (SELECT DISTINCT bid_id, bidder_id, auction, time FROM bids),
+g AS (SELECT *, time - lag(time) OVER (PARTITION BY bidder_id, auction ORDER BY time, bid_id) AS gap FROM b WHERE auction IS NOT NULL),
+i AS (SELECT bidder_id, coalesce(median(gap), 0) AS md, coalesce(avg(gap), 0) AS av, coalesce(max(gap) - min(gap), 0) AS sp
+      FROM g GROUP BY bidder_id, auction)
+SELECT bidder_id, coalesce(avg(md), 0) AS mean_of_gap_medians, coalesce(max(av), 0) AS max_of_gap_means,
+       coalesce(avg(sp), 0) AS mean_of_gap_ranges
+FROM (SELECT DISTINCT bidder_id FROM b) LEFT JOIN i USING (bidder_id) GROUP BY bidder_id
+"""
+
+SHARED_DEVICE_PROFILE_SQL = """
+WITH v AS (SELECT DISTINCT bidder_id, 'device' AS column_name, device AS value FROM bids WHERE device IS NOT NULL
+           UNION ALL SELECT DISTINCT bidder_id, 'url', url FROM bids WHERE url IS NOT NULL),
+u AS (SELECT column_name, value, count(*) AS users FROM v GROUP BY ALL)
+SELECT bidder_id, column_name, count(*) AS n_values, count(*) FILTER (WHERE users > 1) AS n_shared,
+       max(users) AS max_bidders, avg(users) AS mean_bidders
+FROM v JOIN u USING (column_name, value) GROUP BY bidder_id, column_name
+"""
+
+AUCTION_ROBOT_IMPACT_SQL = f"""
+WITH l AS (SELECT DISTINCT bidder_id, outcome FROM labelled_bidders),
+robots AS (SELECT bidder_id FROM l WHERE outcome = 1
+           UNION SELECT bidder_id FROM model_scores WHERE run = '{SUBMISSION_RUN}' AND prediction > 0.5
+                 AND bidder_id NOT IN (SELECT bidder_id FROM l)),
+b AS (SELECT DISTINCT bid_id, bidder_id, auction, time, bidder_id IN (SELECT bidder_id FROM robots) AS robot FROM bids)
+SELECT auction, count(*) AS n_bids, count(DISTINCT bidder_id) AS n_bidders,
+       count(DISTINCT bidder_id) FILTER (WHERE robot) AS n_robots, count(*) FILTER (WHERE robot) / count(*) AS robot_bid_share,
+       arg_max(robot, (time, bid_id)) AS last_by_robot
+FROM b GROUP BY auction
+"""
+
+FEATURE_SCREENING_SQL = f"""
+WITH f AS (SELECT feature, outcome, round(value, 9) AS value FROM ({FEATURES_63_SQL}) WHERE outcome IS NOT NULL),
+p AS (SELECT r.feature, avg(CASE WHEN r.value > h.value THEN 1.0 WHEN r.value = h.value THEN 0.5 ELSE 0.0 END) AS auc
+      FROM f r JOIN f h ON r.feature = h.feature AND r.outcome = 1 AND h.outcome = 0 GROUP BY r.feature)
+SELECT feature, any_value(auc) AS auc, avg(value) FILTER (WHERE outcome = 1) AS robot_mean,
+       avg(value) FILTER (WHERE outcome = 0) AS human_mean
+FROM f LEFT JOIN p USING (feature) GROUP BY feature
+"""
+
+FOLD_FEATURE_DRIFT_SQL = f"""
+SELECT fold, feature, count(*) AS n_bidders, avg(value) AS mean, stddev_pop(value) AS std
+FROM ({STANDARDIZED_FEATURES_63_SQL}) JOIN ({STRATIFIED_FOLDS_SQL}) USING (bidder_id) GROUP BY fold, feature
+"""
+
+CALIBRATION_BANDS_SQL = """
+SELECT run, CAST(least(9, list_count(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9], lambda e: CAST(e AS DOUBLE) <= prediction)))
+            AS INTEGER) AS band, count(*) AS n, avg(prediction) AS mean_prediction, avg(CASE WHEN outcome = 1 THEN 1 ELSE 0 END) AS robot_share
+FROM (SELECT DISTINCT run, bidder_id, fold, prediction FROM model_scores WHERE fold IS NOT NULL)
+JOIN (SELECT DISTINCT bidder_id, outcome FROM labelled_bidders) USING (bidder_id) GROUP BY ALL
+"""
+
+PREDICTED_POSITIVE_RATE_SQL = """
+WITH s AS (SELECT DISTINCT run, bidder_id, prediction FROM model_scores),
+l AS (SELECT DISTINCT bidder_id, outcome FROM labelled_bidders),
+b AS (SELECT DISTINCT bidder_id FROM bids)
+SELECT run, count(u.bidder_id) AS n, count(*) FILTER (WHERE u.bidder_id IS NOT NULL AND prediction > 0.5) AS n_predicted,
+       count(*) FILTER (WHERE u.bidder_id IS NOT NULL AND prediction > 0.5) / nullif(count(u.bidder_id), 0) AS predicted_rate,
+       avg(prediction) FILTER (WHERE u.bidder_id IS NOT NULL) AS mean_prediction,
+       (SELECT avg(CASE WHEN outcome = 1 THEN 1 ELSE 0 END) FROM l SEMI JOIN b USING (bidder_id)) AS base_rate
+FROM s LEFT JOIN (SELECT * FROM b ANTI JOIN l USING (bidder_id)) u USING (bidder_id) GROUP BY run
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "shared_address_profile": SHARED_ADDRESS_PROFILE_SQL,
     "ip_octets": IP_OCTETS_SQL,
@@ -539,4 +649,15 @@ ORACLE_SQL: dict[str, str] = {
     "score_band_rows": SCORE_BAND_ROWS_SQL,
     "blend_scores": BLEND_SCORES_SQL,
     "late_bid_report": LATE_BID_REPORT_SQL,
+    "linked_bidder_rings": LINKED_BIDDER_RINGS_SQL,
+    "roster_account_sharing": ROSTER_ACCOUNT_SHARING_SQL,
+    "auction_rivalry_profile": AUCTION_RIVALRY_PROFILE_SQL,
+    "rival_address_pairs": RIVAL_ADDRESS_PAIRS_SQL,
+    "custom_gap_stats": CUSTOM_GAP_STATS_SQL,
+    "shared_device_profile": SHARED_DEVICE_PROFILE_SQL,
+    "auction_robot_impact": AUCTION_ROBOT_IMPACT_SQL,
+    "feature_screening": FEATURE_SCREENING_SQL,
+    "fold_feature_drift": FOLD_FEATURE_DRIFT_SQL,
+    "calibration_bands": CALIBRATION_BANDS_SQL,
+    "predicted_positive_rate": PREDICTED_POSITIVE_RATE_SQL,
 }

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from bidlens.models.calibration import fit_isotonic, fit_sigmoid
 from bidlens.operators import evaluation, scores, splits
+from bidlens.plans.features import materialize
+from bidlens.plans.log_jobs import stratified_folds
 from bidlens.schema import ENTITY, LABEL
 from bidlens.session import new_run_dir
 from bidlens.sources.store import write_csv
@@ -106,3 +108,30 @@ def write_submission(spark: SparkSession, root: str, run: str = DEFAULT_SUBMISSI
     write_csv(preds, out_dir)
     return spark.read.option("header", "true").schema("bidder_id STRING, prediction DOUBLE") \
         .csv(out_dir)
+
+
+def calibration_bands(spark: SparkSession, root: str) -> DataFrame:
+    return scores.calibration_bands(read_model_scores(spark, root), read_labelled(spark, root))
+
+
+def predicted_positive_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per run, the share of unlabelled bidders taken for robots, beside the
+    share of robots among labelled bidders with bids."""
+    bids, labelled = read_bids(spark, root), read_labelled(spark, root)
+    base = splits.labelled_with_bids(bids, labelled).select(F.avg((F.col(LABEL) == 1.0).cast("int"))).scalar()
+    found = scores.predicted_positives(read_model_scores(spark, root), splits.unlabelled_with_bids(bids, labelled))
+    return found.withColumn("base_rate", base)
+
+
+def blend_leaderboard(spark: SparkSession, root: str, runs: list[str] | None = None) -> DataFrame:
+    """Cross-validated AUC of every blend of stored runs, over the labelled
+    bidders whom all of them held out."""
+    stored = read_model_scores(spark, root)
+    runs = sorted(runs or [r["run"] for r in stored.select("run").distinct().collect()])
+    held = (stored.where(F.col("run").isin(runs) & F.col("fold").isNotNull()).groupBy(ENTITY)
+            .agg(F.map_from_entries(F.collect_list(F.struct("run", "prediction"))).alias("predictions"))
+            .where(F.size("predictions") == len(runs)))
+    folds = stratified_folds(spark, root).select(ENTITY, "fold", F.col(LABEL).alias("label"))
+    common = materialize(folds.join(held, ENTITY))
+    return evaluation.blend_auc(common, runs).select(
+        "members", "n_members", F.lit(common.count()).alias("n_bidders"), "n_folds", "auc")
