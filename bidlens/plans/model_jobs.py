@@ -12,18 +12,20 @@ from __future__ import annotations
 import logging
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import ElementwiseProduct, StandardScaler, VectorAssembler
 from pyspark.ml.linalg import DenseVector
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.models.boosting import BaggedBoostingLearner
 from bidlens.models.crossfit import cross_fit
 from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
-from bidlens.models.learners import BoostingLearner, ForestLearner
+from bidlens.models.learners import WEIGHT, BoostingLearner, ForestLearner, with_weight
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
 from bidlens.operators.encoding import event_vector_entries
@@ -31,10 +33,12 @@ from bidlens.operators.evaluation import binary_auc, cv_auc
 from bidlens.plans.features import (FEATURE_SETS, feature_set, l2_normalize, materialize,
                                     polynomial_array, standardize)
 from bidlens.plans.log_jobs import stratified_fold_ids
+from bidlens.plans.score_jobs import held_out_pairs
 from bidlens.schema import ENTITY, EVENT_ID, LABEL
 from bidlens.session import new_run_dir
+from bidlens.sources.history import ScoreHistory
 from bidlens.sources.store import write_csv
-from bidlens.sources.tables import read_bids, read_labelled, read_scoring
+from bidlens.sources.tables import first_bids, read_bids, read_labelled, read_model_scores, read_scoring
 
 log = logging.getLogger(__name__)
 SEED = 1234
@@ -53,8 +57,12 @@ def model_data(spark: SparkSession, root: str, n_features: int = 63,
     """Feature vectors for all bidders with bids. ``transform``:
     'standardize' (population z-score over all bidders), 'normalize' (unit
     rows), 'poly' (standardized degree-2 expansion) or None (raw)."""
+    return feature_vectors(read_bids(spark, root), read_labelled(spark, root), n_features, transform)
+
+
+def feature_vectors(bids: DataFrame, labelled: DataFrame, n_features: int, transform: str | None) -> ModelData:
     cols = FEATURE_SETS[n_features]
-    wide = feature_set(read_bids(spark, root), read_labelled(spark, root), n_features)
+    wide = feature_set(bids, labelled, n_features)
     if transform in ("standardize", "poly"):
         wide = standardize(wide, cols)
     elif transform == "normalize":
@@ -101,13 +109,16 @@ def _submission(spark: SparkSession, root: str, scores: DataFrame, job: str,
     write_csv(preds, os.path.join(out, "submission"))
     if report:
         log.info("%s report: %s", job, report)
-        spark.createDataFrame([(k, float(v) if v is not None else None)
-                               for k, v in report.items()], "metric STRING, value DOUBLE") \
-            .write.mode("overwrite").parquet(os.path.join(out, "report"))
+        write_report(spark, out, report)
     return spark.read.option("header", "true").schema("bidder_id STRING, prediction DOUBLE") \
         .csv(os.path.join(out, "submission"))
 
 
+def write_report(spark: SparkSession, folder: str, report: dict) -> None:
+    rows = [(k, float(v) if v is not None else None) for k, v in report.items()]
+    spark.createDataFrame(rows, "metric STRING, value DOUBLE").write.mode("overwrite").parquet(os.path.join(folder, "report"))
+
+
 def _unlabelled_scores(model, data: ModelData) -> DataFrame:
     return model.score(data.unlabelled, "s_").select(ENTITY, F.col("s_prob").alias("prediction"))
 
@@ -180,41 +191,112 @@ def cross_validated_auc(spark: SparkSession, root: str, learner=None, k: int = 1
     return spark.createDataFrame([(row["n_folds"], row["auc"])], "n_folds INT, auc DOUBLE")
 
 
-def model_save_and_rescore(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def save_bidder_model(spark: SparkSession, root: str, folder: str) -> None:
     """Fit standardization (on all bidders with bids) and a class-weighted
-    100-tree forest as one ``PipelineModel``, save it, load it back and score;
-    the reloaded predictions must equal the originals bidder by bidder."""
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.functions import vector_to_array
+    100-tree forest on the 63 features, and save them as one ``PipelineModel``
+    in ``folder``/model, with its predictions beside it."""
     cols = FEATURE_SETS[63]
-    wide = materialize(feature_set(read_bids(spark, root), read_labelled(spark, root), 63))
-    wide = wide.select(ENTITY, LABEL, *[F.col(c).cast("double").alias(c) for c in cols])
-    train = wide.where(F.col(LABEL).isNotNull())
-    counts = train.agg(F.count(F.lit(1)).alias("n"),
-                       F.count_if(F.col(LABEL) == 1.0).alias("p")).collect()[0]
-    n, p = counts["n"], counts["p"]
-    w = F.when(F.col(LABEL) == 1.0, F.lit(2.0 * (n - p) / n)).otherwise(F.lit(2.0 * p / n))
+    wide = materialize(_wide_features(spark, root))
     assembler = VectorAssembler(inputCols=cols, outputCol="raw")
-    scaler_model = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
-                                  withStd=True).fit(assembler.transform(wide))
-    rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="w",
-                                numTrees=100, featureSubsetStrategy="all", maxDepth=12, seed=SEED)
-    rf_model = rf.fit(scaler_model.transform(assembler.transform(train.withColumn("w", w))))
-    model = PipelineModel(stages=[assembler, scaler_model, rf_model])
-    out_dir = out_dir or new_run_dir(spark, "bidder_model")
-    model.write().overwrite().save(out_dir)
-    to_score = wide.where(F.col(LABEL).isNull())
-    before = model.transform(to_score).select(
-        ENTITY, vector_to_array("probability")[1].alias("before"))
-    reloaded = PipelineModel.load(out_dir)
-    after = reloaded.transform(to_score).select(
-        ENTITY, vector_to_array("probability")[1].alias("prediction"))
-    mismatch = before.join(after, ENTITY).where(F.col("before") != F.col("prediction")).count()
-    if mismatch:
-        raise AssertionError(f"{mismatch} predictions changed after reloading the model")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembler.transform(wide))
+    train = with_weight(wide.where(F.col(LABEL).isNotNull()), "auto", 0, None)
+    forest = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, numTrees=100,
+                                    featureSubsetStrategy="all", maxDepth=12, seed=SEED)
+    model = PipelineModel(stages=[assembler, scaler, forest.fit(scaler.transform(assembler.transform(train)))])
+    model.save(os.path.join(folder, "model"))
+    _probabilities(model, wide).write.parquet(os.path.join(folder, "predictions"))
+
+
+def score_with_saved_model(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """(bidder_id, prediction) for bidders without a label, by the model that
+    an earlier job saved in ``folder``."""
+    wide = _wide_features(spark, root)
+    return _probabilities(PipelineModel.load(os.path.join(folder, "model")), wide)
+
+
+def _wide_features(spark: SparkSession, root: str) -> DataFrame:
+    wide = feature_set(read_bids(spark, root), read_labelled(spark, root), 63)
+    return wide.select(ENTITY, LABEL, *[F.col(c).cast("double").alias(c) for c in FEATURE_SETS[63]])
+
+
+def _probabilities(model: PipelineModel, wide: DataFrame) -> DataFrame:
+    scored = model.transform(wide.where(F.col(LABEL).isNull()))
+    return scored.select(ENTITY, vector_to_array("probability")[1].alias("prediction"))
+
+
+def model_save_and_rescore(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Save a bidder model, then load it in a session of its own and score;
+    fails unless the predictions equal those made before saving."""
+    folder = folder or new_run_dir(spark, "bidder_model")
+    save_bidder_model(spark, root, folder)
+    later = os.path.join(folder, "rescored")
+    score_with_saved_model(spark.newSession(), root, folder).write.parquet(later)
+    before, after = (spark.read.parquet(os.path.join(folder, name)) for name in ("predictions", "rescored"))
+    changed = before.join(after.withColumnRenamed("prediction", "after"), ENTITY, "full").where(~F.col("prediction").eqNullSafe(F.col("after")))
+    if changed.count():
+        raise AssertionError("predictions changed after reloading the model")
     return _submission(spark, root, after, "model_save_and_rescore")
 
 
+# ---- runs kept for evaluation ---------------------------------------------------
+
+def score_held_out(data: ModelData, folds: DataFrame, learner) -> DataFrame:
+    """(bidder_id, fold, prediction): labelled bidders by a model of the other
+    folds, the others (fold null) by one of all labelled bidders. Where a model
+    would learn from one class only, that class is the prediction."""
+    rows = materialize(data.rows.join(folds.select(ENTITY, "fold"), ENTITY, "left"))
+    train = rows.where(F.col(LABEL).isNotNull())
+    counts = {r["fold"]: (r["n"], r["p"]) for r in train.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1.0).alias("p")).collect()}
+    only, models = {}, [*sorted(counts), None]
+    for k in models:
+        n, p = (sum(c[i] for f, c in counts.items() if f != k) for i in (0, 1))
+        if p in (0, n):
+            only[k] = float(p > 0)
+    wanted = [k for k in models if k not in only]
+    fitted = dict(zip(wanted, learner.fit_folds(train, wanted))) if wanted else {}
+    found = []
+    for k in models:
+        held = rows.where(F.col("fold").eqNullSafe(F.lit(k)))
+        scored = fitted[k].score(held, "s_") if k in fitted else held.withColumn("s_prob", F.lit(only[k]))
+        found.append(scored.select(ENTITY, F.col("fold").cast("int").alias("fold"), F.col("s_prob").alias("prediction")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def publish_model_run(spark: SparkSession, root: str, run: str = "boost_63", learner=None,
+                      history: str | None = None) -> DataFrame:
+    """Score every bidder with ``learner`` (boosted trees by default) on the
+    standardized 63 features, publish the scores as ``run`` in the score history
+    and report their cross-validated AUC. ``history`` is the folder of an
+    earlier history; a new one starts with the stored runs. Returns the
+    published rows."""
+    stored = ScoreHistory(spark, history or new_run_dir(spark, "score_history"))
+    if not stored.version():
+        stored.publish(read_model_scores(spark, root))
+    data = model_data(spark, root, 63)
+    scores = score_held_out(data, _folds(data), learner or BaggedBoostingLearner(bags=1, seed=SEED))
+    stored.publish(scores.select(F.lit(run).alias("run"), ENTITY, "fold", "prediction", F.current_timestamp().alias("scored_at")))
+    rows = stored.read(run)
+    auc = cv_auc(held_out_pairs(rows, read_labelled(spark, root))).first()["auc"]
+    log.info("publish_model_run report: run %s, ten-fold AUC %s", run, auc)
+    write_report(spark, new_run_dir(spark, "publish_model_run"), {"cv_auc": auc})
+    return rows
+
+
+def early_detection_auc(spark: SparkSession, root: str, first: tuple[int | None, ...] = (10, 100, None), learner=None) -> DataFrame:
+    """Cross-validated AUC when every bidder is judged by its first bids only,
+    one row per number of bids (null: all of them)."""
+    bids, labelled = read_bids(spark, root), read_labelled(spark, root)
+    folds = materialize(stratified_fold_ids(splits.labelled_with_bids(bids, labelled)))
+    rows = []
+    for n in first:
+        kept = first_bids(bids, n)
+        data = feature_vectors(kept, labelled, 63, "standardize")
+        auc = cross_fit(learner or forest_learner(), data.train, folds, None).auc().first()
+        rows.append((n, kept.count(), auc["n_folds"], auc["auc"]))
+    return spark.createDataFrame(rows, "first_n long, n_bids long, n_folds int, auc double")
+
+
 # ---- recipes -------------------------------------------------------------------
 
 def _recipe(spark, root, job, n_features, transform, learner, method, k=10):

@@ -21,9 +21,11 @@ DEFAULT_SUBMISSION_RUN = "boost_sigmoid_r7"
 
 def fold_pairs(spark: SparkSession, root: str, run: str = DEFAULT_EVAL_RUN) -> DataFrame:
     """(fold, label, score) for the run's labelled rows with a fold."""
-    s = read_model_scores(spark, root, run).where(F.col("fold").isNotNull())
-    labels = read_labelled(spark, root)
-    return s.join(labels, ENTITY).select(
+    return held_out_pairs(read_model_scores(spark, root, run), read_labelled(spark, root))
+
+
+def held_out_pairs(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    return rows.where(F.col("fold").isNotNull()).join(labelled, ENTITY).select(
         F.col("fold").cast("int").alias("fold"), F.col(LABEL).alias("label"),
         F.col("prediction").alias("score"))
 

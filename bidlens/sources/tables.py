@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bidlens.schema import BID_COLUMNS, ENTITY, EVENT_ID, LABEL
+from bidlens.schema import BID_COLUMNS, ENTITY, EVENT_ID, LABEL, TIME
 
 
 def table_path(root: str, name: str) -> str:
@@ -36,6 +36,18 @@ def distinct_bids(bids: DataFrame) -> DataFrame:
     return bids.dropDuplicates([EVENT_ID])
 
 
+def first_bids(bids: DataFrame, n: int | None) -> DataFrame:
+    """Each bidder's first ``n`` distinct bids by time, equal times by bid_id;
+    all distinct bids when None. Up to ``n`` bids a bidder leave each task before
+    the shuffle (Spark does so for n to 1,000), so a very active bidder does not
+    arrive whole in one."""
+    bids = distinct_bids(bids)
+    if n is None:
+        return bids
+    order = Window.partitionBy(ENTITY).orderBy(TIME, EVENT_ID)
+    return bids.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= n).drop("_at")
+
+
 def read_labelled(spark: SparkSession, root: str) -> DataFrame:
     """Labelled roster, one row per bidder (exact repeats collapse)."""
     return (read_table(spark, root, "labelled_bidders")
