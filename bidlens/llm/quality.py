@@ -139,12 +139,11 @@ class AttentionModel:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", column: str = "text",
-                key: str = "doc_id", fit_rows: int = 4000, fit_passages: int = 64) -> AttentionModel:
+                key: str = "doc_id", fit_rows: int = 4000) -> AttentionModel:
     """The model learned from documents whose ``key`` has a 0/1 ``label``.
 
-    Fits on at most ``fit_rows`` labelled documents, picked by a hash of the
-    key, and at most ``fit_passages`` evenly spaced passages of each; scores
-    use all passages. Rows with a null key or label are not learned from.
+    Fits on all passages of at most ``fit_rows`` labelled documents, picked by a
+    hash of the key. Rows with a null key or label are not learned from.
     Without any labelled document all scores are 0.5.
     """
     picked = (labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
@@ -153,9 +152,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", colu
 
     def encode(texts: pa.Array) -> list:
         x, offsets = encode_passages(texts)
-        keep = [np.unique(np.linspace(a, b - 1, min(b - a, fit_passages)).astype(int))
-                for a, b in zip(offsets, offsets[1:])]
-        return [[x[k].tobytes() for k in keep]]
+        return [[x[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]]
 
     chosen = docs.select(key, column).join(F.broadcast(picked), key).dropDuplicates([key])
     rows = append_columns(chosen.select("_label", column), column, [T.StructField("_rows", T.BinaryType())],

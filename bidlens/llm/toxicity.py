@@ -153,7 +153,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", colu
                                    F.count_if(F.col("bad") > 0).alias("places")))
     ratio = (F.col("bad") + 0.1) / bad / ((F.col("good") + 0.5) / good)
     kept = (counts.where((F.col("places") >= support) & (ratio >= odds))
-            .select("term", F.log(ratio).alias("weight"), "good").orderBy(F.desc("places"), "term").limit(20_000))
+            .select("term", F.log(ratio).alias("weight"), "good").orderBy("term"))
     found = {r["term"]: r for r in kept.collect()}
     shorter = lambda t: any(t[:n] in found for n in range(SHORTEST, len(t)))
     weights = {t: float(r["weight"]) for t, r in found.items() if not shorter(t)}
@@ -162,7 +162,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", colu
         phrases += [f"{r['before']} {r['term']}" for r in
                     terms.where(F.col("term").isin(mixed) & (F.col("before") != "")).groupBy("before", "term")
                     .agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count("*").alias("all"))
-                    .where("bad = 0 and all >= 2").orderBy("before", "term").limit(20_000).collect()]
+                    .where("bad = 0 and all >= 2").orderBy("before", "term").collect()]
     lexicon = Lexicon(weights, [" ".join(fold(p).split()) if p in exceptions else p for p in phrases])
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     dense = append_columns(rows, "text", [T.StructField("density", T.DoubleType())],
