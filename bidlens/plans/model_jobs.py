@@ -28,13 +28,13 @@ from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
 from bidlens.models.learners import WEIGHT, BoostingLearner, ForestLearner, with_weight
 from bidlens.models.parallel import run_parallel
 from bidlens.operators import splits
-from bidlens.operators.encoding import event_vector_entries
+from bidlens.operators.encoding import event_vectors, sparse_vectors
 from bidlens.operators.evaluation import binary_auc, cv_auc
 from bidlens.plans.features import (FEATURE_SETS, feature_set, l2_normalize, materialize,
                                     polynomial_array, standardize)
 from bidlens.plans.log_jobs import stratified_fold_ids
 from bidlens.plans.score_jobs import held_out_pairs
-from bidlens.schema import ENTITY, EVENT_ID, LABEL
+from bidlens.schema import ENTITY, LABEL
 from bidlens.session import new_run_dir
 from bidlens.sources.history import ScoreHistory
 from bidlens.sources.store import write_csv
@@ -411,22 +411,9 @@ def score_event_level(spark: SparkSession, root: str) -> DataFrame:
     """Per-bid forest over sparse bid vectors (one-hot categories, address
     octets, time), trained on bids of labelled bidders; a bidder's prediction
     is the mean over their bids."""
-    from pyspark.ml.linalg import SparseVector, VectorUDT
-    bids = read_bids(spark, root)
-    labelled = read_labelled(spark, root)
-    entries = event_vector_entries(bids)
-    size = entries.agg(F.max("position")).collect()[0][0] + 1
-    owners = bids.select(EVENT_ID, ENTITY).dropDuplicates([EVENT_ID])
-    grouped = entries.groupBy(EVENT_ID).agg(
-        F.sort_array(F.collect_list(F.struct("position", "value"))).alias("e"))
-
-    @F.udf(VectorUDT())
-    def to_sparse(e):
-        return SparseVector(size, [x[0] for x in e], [x[1] for x in e])
-
-    vec = materialize(grouped.join(owners, EVENT_ID)
-                      .join(labelled.select(ENTITY, LABEL), ENTITY, "left")
-                      .select(EVENT_ID, ENTITY, LABEL, to_sparse("e").alias("features")))
+    rows, size = event_vectors(read_bids(spark, root))
+    labels = read_labelled(spark, root).select(ENTITY, LABEL)
+    vec = sparse_vectors(rows.join(labels, ENTITY, "left"), size, new_run_dir(spark, "bid_vectors"))
     # Each labelled bidder weighs the same in total, however many bids it placed.
     per_bidder_n = vec.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("_nb"))
     train = (vec.where(F.col(LABEL).isNotNull()).join(per_bidder_n, ENTITY)
