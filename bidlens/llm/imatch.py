@@ -2,7 +2,7 @@
 
 Very common terms say little about a document and very rare ones change with
 every edit. Only terms within a band of document frequencies are kept. The
-distinct kept terms of a document are hashed as a set, once for the whole
+distinct kept terms of a document are sorted and hashed, once for the whole
 lexicon and once for each of many random subsets of it: an edit spoils the
 subsets that hold a changed term and leaves the others as they were.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Random subsets: how many hold one in so many terms of the lexicon. The first 64
 # hold every term, so that short texts have some, too; long texts also share the
-# sparser ones. The numbers are even: subsets are summed up in pairs.
+# sparser ones.
 SUBSETS = {64: 64, 256: 24, 1024: 24}
 
 
@@ -24,7 +24,7 @@ def distinct_terms(text: Column) -> Column:
 
 def learn_band(docs: DataFrame, column: str = "text", least: float = 0.001, most: float = 0.1) -> DataFrame:
     """The lexicon: hashes of the terms that ``least`` to ``most`` of all
-    documents contain, and the subset each one falls in per density.
+    documents contain.
 
     A document of n distinct terms can put no more than n / ``least`` terms
     over the threshold, so the lexicon does not grow with the corpus.
@@ -32,41 +32,47 @@ def learn_band(docs: DataFrame, column: str = "text", least: float = 0.001, most
     n = docs.count()
     terms = docs.select(F.explode(distinct_terms(F.col(column))).alias("term")).where("term <> ''")
     return (terms.groupBy(F.xxhash64("term").alias("term")).count()
-            .where((F.col("count") >= max(2, least * n)) & (F.col("count") <= max(2, most * n)))
-            .select("term", *[F.pmod(F.xxhash64("term", F.lit(d)), F.lit(d)).cast("int").alias(f"in_{d}") for d in SUBSETS]))
+            .where((F.col("count") >= max(2, least * n)) & (F.col("count") <= max(2, most * n))).select("term"))
 
 
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: str = "text") -> DataFrame:
-    """(``keys``, ``prints``): the hashes of the whole lexicon's terms and of
-    each subset's, null where a text has none. Texts of equal keys must be
-    equal. A text without kept terms, null and empty included, has only nulls.
+    """(``keys``, ``prints``): a hash of the whole lexicon's terms in a text and
+    of each subset's, null for subsets of which the text has none. Texts of
+    equal keys must be equal. A text without kept terms, null and empty
+    included, has the hash of the text itself in the first place.
 
-    The hash of a set is the exclusive-or of its terms' hashes: like the hash
-    of the sorted terms it depends on nothing but the set, and it can be
-    summed up where the text is read.
+    Where the ``keys`` include the columns by which ``texts`` are dealt to
+    tasks, nothing is shuffled. Spark broadcasts a ``lexicon`` that was stored
+    and is small enough.
     """
-    hashed = F.shiftright(F.xxhash64("term", F.lit("set")), 33).cast("int")
-    # two subsets share a 64-bit sum, which keeps the aggregation small enough to be compiled
-    half = lambda d: F.when(F.col(f"in_{d}") % 2 == 0, hashed.cast("long")).otherwise(hashed.cast("long") * (1 << 32))
-    pairs = {f"_{d}_{i}": F.bit_xor(F.when(F.floor(F.col(f"in_{d}") / 2) == i, F.col(f"half_{d}")))
-             for d, n in SUBSETS.items() for i in range(n // 2)}
-    subsets = [F.nullif(part.cast("int"), F.lit(0)) for name in pairs
-               for part in (F.col(name).bitwiseAND(F.lit(0x7FFFFFFF)), F.shiftright(name, 32))]
-    # the empty term, which no subset holds, keeps texts without kept terms
-    marked = lexicon.unionByName(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term")),
-                                 allowMissingColumns=True)
+    # the empty term, which no subset holds, keeps texts without kept terms and brings the text's own hash
     terms = F.array_union(distinct_terms(F.col(column)), F.array(F.lit("")))
-    first = next(iter(SUBSETS))
-    whole = F.bit_xor(F.when(F.col(f"in_{first}").isNotNull(), hashed))
-    return (texts.select(*keys, F.explode(terms).alias("term")).withColumn("term", F.xxhash64("term"))
-            .join(F.broadcast(marked), "term").withColumns({f"half_{d}": half(d) for d in SUBSETS})
-            .groupBy(*keys).agg(whole.alias("_whole"), *[total.alias(name) for name, total in pairs.items()])
-            .select(*keys, F.array("_whole", *subsets).alias("prints")))
+    kept = lexicon.select(F.col("term").alias("_kept")).union(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
+    found = (texts.select(*keys, F.xxhash64(F.coalesce(column, F.lit(""))).alias("_text"), F.explode(terms).alias("term"))
+             .select(*keys, F.when(F.col("term") == "", F.col("_text")).alias("_text"), F.xxhash64("term").alias("_term"))
+             .join(kept, F.col("_term") == F.col("_kept"))
+             .groupBy(*keys).agg(F.max("_text").alias("_text"),
+                                 F.sort_array(F.collect_list(F.when(F.col("_text").isNull(), F.col("_term")))).alias("_terms")))
+    short = lambda value: value.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")
+    digest = lambda some: F.when(F.size(some) > 0, short(F.xxhash64(some)))
+
+    def subsets(density: int, count: int, shift: int) -> Column:
+        """Hashes of the first ``count`` of ``density`` (a power of two) classes:
+        terms are numbered by hash, so any of their bits deal them at random."""
+        of = lambda t: F.shiftrightunsigned(t, shift).bitwiseAND(F.lit(density - 1))
+        return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: digest(F.filter("_terms", lambda t: of(t) == i)))
+
+    parts, shift = [], 0
+    for density, count in SUBSETS.items():
+        parts.append(subsets(density, count, shift))
+        shift += density.bit_length() - 1
+    whole = F.array(F.coalesce(digest(F.col("_terms")), short(F.col("_text"))))
+    return found.select(*keys, F.concat(whole, *parts).alias("prints"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of equal hashes among those that either text has; two texts
-    without any are alike if both have none."""
+    without any are alike."""
     pairs = F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: p["a"].isNotNull() | p["b"].isNotNull())
     same = F.size(F.filter(pairs, lambda p: p["a"].eqNullSafe(p["b"])))
     return F.when(F.size(pairs) == 0, 1.0).otherwise(same / F.size(pairs))

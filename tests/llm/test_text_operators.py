@@ -135,12 +135,16 @@ def test_disclosing_terms_are_marked_everywhere(spark):
 
 def test_fingerprints(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
-    lexicon = learn_band(docs, most=0.9)
-    got = fingerprint(docs, lexicon, ["doc_id"]).collect()
-    assert len(got) == len({r[0] for r in rows})
-    by_id, text = {r["doc_id"]: r["prints"] for r in got}, {r[0]: r[1] for r in rows}
+    got = fingerprint(docs, learn_band(docs, most=0.9), ["doc_id"]).collect()
+    by_id = {r["doc_id"]: r["prints"] for r in got}
+    assert len(got) == len(by_id) == len({r[0] for r in rows})
     assert all(by_id[60 + i] == by_id[i % 3] for i in range(20))
-    assert set(by_id[80]) == set(by_id[81]) == {None} and text[80] is None
+    # brute force: texts agree in their first hash if they keep the same terms, or are equal without any
+    terms = {r[0]: set(re.split(r"\s+", (r[1] or "").lower())) - {""} for r in rows}
+    n = {t: sum(t in terms[r[0]] for r in rows) for some in terms.values() for t in some}
+    kept = {r[0]: frozenset(t for t in terms[r[0]] if 2 <= n[t] <= 0.9 * len(rows)) or r[1] or "" for r in rows}
+    assert len({(kept[i], p[0]) for i, p in by_id.items()}) == len(set(kept.values())) == len({p[0] for p in by_id.values()})
+    assert by_id[80] == by_id[81] != by_id[83]
     pair = spark.createDataFrame([([1, None, 3], [1, None, 4]), ([None], [None])], "a array<int>, b array<int>")
     assert [r[0] for r in pair.select(likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0]
 
