@@ -35,19 +35,22 @@ def learn_band(docs: DataFrame, column: str = "text", least: float = 0.001, most
             .where((F.col("count") >= max(2, least * n)) & (F.col("count") <= max(2, most * n))).select("term"))
 
 
-def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: str = "text") -> DataFrame:
+def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: str = "text",
+                most_broadcast: int = 2_000_000) -> DataFrame:
     """(``keys``, ``prints``): a hash of the whole lexicon's terms in a text and
     of each subset's, null for subsets of which the text has none. Texts of
     equal keys must be equal. A text without kept terms, null and empty
     included, has the hash of the text itself in the first place.
 
     Where the ``keys`` include the columns by which ``texts`` are dealt to
-    tasks, nothing is shuffled. Spark broadcasts a ``lexicon`` that was stored
-    and is small enough.
+    tasks, nothing is shuffled, unless ``lexicon`` (stored, as it is read twice)
+    has over ``most_broadcast`` terms of 8 bytes: then the terms are.
     """
     # the empty term, which no subset holds, keeps texts without kept terms and brings the text's own hash
     terms = F.array_union(distinct_terms(F.col(column)), F.array(F.lit("")))
     kept = lexicon.select(F.col("term").alias("_kept")).union(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
+    if lexicon.count() <= most_broadcast:
+        kept = F.broadcast(kept)
     found = (texts.select(*keys, F.xxhash64(F.coalesce(column, F.lit(""))).alias("_text"), F.explode(terms).alias("term"))
              .select(*keys, F.when(F.col("term") == "", F.col("_text")).alias("_text"), F.xxhash64("term").alias("_term"))
              .join(kept, F.col("_term") == F.col("_kept"))

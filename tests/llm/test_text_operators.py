@@ -135,7 +135,9 @@ def test_disclosing_terms_are_marked_everywhere(spark):
 
 def test_fingerprints(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
-    got = fingerprint(docs, learn_band(docs, most=0.9), ["doc_id"]).collect()
+    lexicon = learn_band(docs, most=0.9)
+    got = fingerprint(docs, lexicon, ["doc_id"]).collect()
+    assert sorted(got) == sorted(fingerprint(docs, lexicon, ["doc_id"], most_broadcast=0).collect())
     by_id = {r["doc_id"]: r["prints"] for r in got}
     assert len(got) == len(by_id) == len({r[0] for r in rows})
     assert all(by_id[60 + i] == by_id[i % 3] for i in range(20))
