@@ -8,7 +8,7 @@ texts can be restored exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROLE, TEXT, AND, END = "<|role|>", "<|text|>", "<|and|>", "<|end|>"
@@ -25,18 +25,6 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, "$1$2$3")
 
 
-def _merged(turns: Column) -> Column:
-    """Adjacent turns of one role as one block: (role, texts)."""
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        own = F.array(F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts")))
-        longer = F.array(F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(turn["text"])).alias("texts")))
-        return (F.when(last["role"] == turn["role"], F.concat(F.slice(blocks, 1, F.size(blocks) - 1), longer))
-                .otherwise(F.concat(blocks, own)))
-
-    return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
-
-
 def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One row per ``conv_id`` of ``turns`` (``conv_id``, ``turn``, ``role``,
     ``text``): ``formatted`` and ``loss``, the (``start``, ``length``) of every
@@ -46,28 +34,25 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
     of their own. Null roles and texts are empty, a null turn comes first, and
     rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
-    row = F.struct("turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
-                   escape(F.coalesce("text", F.lit(""))).alias("text"))
-    piece = lambda text, learned: F.struct(text.alias("text"), learned.alias("learned"))
-    no = F.lit(False)
-
-    def pieces(block: Column) -> Column:
-        texts = F.transform(block["texts"], lambda t, i: F.array(
-            piece(F.when(i > 0, F.lit(AND)).otherwise(F.concat(F.lit(ROLE), block["role"], F.lit(TEXT))), no),
-            piece(t, block["role"] == learn_from)))
-        return F.concat(F.flatten(texts), F.array(piece(F.lit(END), no)))
-
-    def place(done: Column, p: Column) -> Column:
-        length = F.length(p["text"])
-        span = F.array(F.struct(done["at"].alias("start"), length.alias("length")))
-        return F.struct((done["at"] + length).alias("at"),
-                        F.when(p["learned"], F.concat(done["loss"], span)).otherwise(done["loss"]).alias("loss"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))
-    return (turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(row)).alias("turns"))
-            .select("conv_id", F.flatten(F.transform(_merged(F.col("turns")), pieces)).alias("pieces"))
-            .select("conv_id", F.array_join(F.transform("pieces", lambda p: p["text"]), "").alias("formatted"),
-                    F.aggregate("pieces", start, place, lambda d: d["loss"]).alias("loss")))
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.lag("role").over(order)
+    opening = F.length("role") + len(ROLE + TEXT)
+    lead = F.when(before.isNull(), opening).when(before == F.col("role"), len(AND)).otherwise(opening + len(END))
+    placed = (turns.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
+                           escape(F.coalesce("text", F.lit(""))).alias("text"))
+              .select("*", F.coalesce(before != F.col("role"), F.lit(True)).cast("int").alias("change"), lead.alias("lead"))
+              .select("conv_id", "role", "text", F.sum("change").over(upto).alias("block"),
+                      (F.sum(F.col("lead") + F.length("text")).over(upto) - F.length("text")).cast("int").alias("start")))
+    # adjacent turns of one role are merged into one block, then the blocks into one text
+    texts = F.array_join(F.transform("turns", lambda t: t["text"]), AND)
+    spans = F.transform("turns", lambda t: F.struct(t["start"].alias("start"), F.length(t["text"]).alias("length")))
+    blocks = (placed.groupBy("conv_id", "block", "role").agg(F.array_sort(F.collect_list(F.struct("start", "text"))).alias("turns"))
+              .select("conv_id", "block", F.concat(F.lit(ROLE), "role", F.lit(TEXT), texts, F.lit(END)).alias("text"),
+                      F.when(F.col("role") == learn_from, spans).otherwise(F.slice(spans, 1, 0)).alias("loss")))
+    return (blocks.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("block", "text", "loss"))).alias("blocks"))
+            .select("conv_id", F.array_join(F.transform("blocks", lambda b: b["text"]), "").alias("formatted"),
+                    F.flatten(F.transform("blocks", lambda b: b["loss"])).alias("loss")))
 
 
 def read_turns(formatted: Column) -> Column:

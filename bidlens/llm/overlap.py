@@ -4,7 +4,8 @@ A benchmark item leaks into a document where ``span`` consecutive words of the
 item (or all words of a shorter item) stand in the document. Both sides keep
 the smallest hash of every ``span - gram + 1`` neighbouring word ``gram``s, so
 a shared passage of ``span`` words always shares a kept hash. Documents are
-matched with the items on these, and every match is extended word by word.
+matched with the items on these, and every match is extended to all shared
+windows of ``span`` words around it.
 """
 
 from __future__ import annotations
@@ -49,15 +50,25 @@ def winnow(grams: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(kept)
 
 
+def hashes_at(words: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """``gram_hashes(words, n)`` at some places only."""
+    out = np.zeros(starts.size, np.uint64)
+    for i in range(n):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[starts + i]
+    return mix(out)
+
+
 @dataclass
 class ItemIndex:
-    """The words of a block of items and their kept hashes, in order."""
+    """The words of a block of item texts with the ids of each, the kept hashes
+    of all, and every text's distinct windows of ``span`` words, by hash."""
 
-    names: list[str]
+    names: list[list[str]]
     words: np.ndarray
     offsets: np.ndarray
     hashes: np.ndarray
-    places: np.ndarray
+    windows: np.ndarray
+    owners: np.ndarray
     span: int
     gram: int
 
@@ -65,17 +76,17 @@ class ItemIndex:
     def build(cls, rows: list[tuple], span: int, gram: int) -> ItemIndex:
         found = find_words(pa.array([r[1] for r in rows], pa.string()), word_bytes(SEPARATORS))
         words, offsets = found.hashes, found.offsets
-        hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for low, high in zip(offsets, offsets[1:]):
+        hashes, windows, owners = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+        for item, (low, high) in enumerate(zip(offsets, offsets[1:])):
             if high - low >= span:
                 grams = gram_hashes(words[low:high], gram)
-                kept = winnow(grams, span - gram + 1)
-                hashes.append(grams[kept])
-                places.append(kept + low)
-        all_hashes, all_places = np.concatenate(hashes), np.concatenate(places)
-        order = np.argsort(all_hashes, kind="stable")
-        return cls(["" if r[0] is None else str(r[0]) for r in rows], words, offsets,
-                   all_hashes[order], all_places[order], span, gram)
+                hashes.append(grams[winnow(grams, span - gram + 1)])
+                windows.append(np.unique(gram_hashes(words[low:high], span)))
+                owners.append(np.full(windows[-1].size, item, np.int32))
+        all_windows = np.concatenate(windows)
+        order = np.argsort(all_windows, kind="stable")
+        return cls([r[0] for r in rows], words, offsets, np.unique(np.concatenate(hashes)),
+                   all_windows[order], np.concatenate(owners)[order], span, gram)
 
     def short_items(self):
         """(length, hashes of whole items, items) for items under ``span`` words."""
@@ -97,31 +108,42 @@ def _matches(sorted_hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
     return np.repeat(some, count), spread(low[some], count)
 
 
+def _among(sorted_hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(sorted_hashes, wanted)
+    found = at < sorted_hashes.size
+    found[found] = sorted_hashes[at[found]] == wanted[found]
+    return found
+
+
 def find_items(words: np.ndarray, offsets: np.ndarray, index: ItemIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Which words lie in a shared passage, and the (text, item) pairs sharing one."""
+    """Which words lie in a shared passage, and the (text, item) pairs sharing
+    one. Matches are extended by looking up the windows around them, so
+    repetitive texts take no longer than others."""
     hit = np.zeros(words.size, bool)
     found = [np.empty((0, 2), np.int64)]
+    span, reach = index.span, index.span - index.gram + 1
     grams = gram_hashes(words, index.gram)
-    kept = winnow(grams, index.span - index.gram + 1)
-    a, b = _matches(index.hashes, grams[kept])
-    if a.size:
-        place = index.places[b]
-        item = np.searchsorted(index.offsets, place, "right") - 1
-        text = np.searchsorted(offsets, kept[a], "right") - 1
-        text, item, shift = np.unique(np.stack([text, item, kept[a] - place]), axis=1)
-        low = np.maximum(index.offsets[item] + shift, offsets[text])
-        high = np.minimum(index.offsets[item + 1] + shift, offsets[text + 1])
-        length = np.maximum(high - low, 0)
-        at, of = spread(low, length), np.repeat(np.arange(low.size), length)
-        same = np.flatnonzero(words[at] == index.words[at - shift[of]])
-        at, of = at[same], of[same]
-        if at.size:
-            heads = np.flatnonzero(np.r_[True, (np.diff(at) != 1) | (np.diff(of) != 0)])
-            runs = np.diff(heads, append=at.size)
-            long = runs >= index.span
-            hit[spread(at[heads[long]], runs[long])] = True
-            which = of[heads[long]]
-            found.append(np.stack([text[which], item[which]], axis=1))
+    kept = winnow(grams, reach)
+    kept = kept[_among(index.hashes, grams[kept])]
+    if kept.size:
+        near = np.zeros(words.size + 1, bool)
+        for back in range(reach):
+            near[np.maximum(kept - back, 0)] = True
+        starts = np.flatnonzero(near)
+        text = np.searchsorted(offsets, starts, "right") - 1
+        inside = starts + span <= offsets[np.minimum(text + 1, offsets.size - 1)]
+        starts, text = starts[inside], text[inside]
+        windows = hashes_at(words, starts, span)
+        shared = _among(index.windows, windows)
+        starts, text, windows = starts[shared], text[shared], windows[shared]
+        for i in range(span):
+            hit[starts + i] = True
+        order = np.lexsort((windows, text))
+        text, windows = text[order], windows[order]
+        new = np.r_[True, (np.diff(text) != 0) | (windows[1:] != windows[:-1])][:text.size]
+        text, windows = text[new], windows[new]
+        a, b = _matches(index.windows, windows)
+        found.append(np.stack([text[a], index.owners[b]], axis=1))
     for n, whole, items in index.short_items():
         a, b = _matches(whole, gram_hashes(words, n))
         text = np.searchsorted(offsets, a, "right") - 1
@@ -145,7 +167,7 @@ def _scan(docs: DataFrame, column: str, index: ItemIndex) -> DataFrame:
         inside = at - offsets[np.searchsorted(offsets, at, "right") - 1]
         items: list[set] = [set() for _ in range(len(texts))]
         for text, item in found.tolist():
-            items[text].add(block.names[item])
+            items[text].update(block.names[item])
         return [np.diff(offsets), lists(bounds, pa.array(inside.astype(np.int32))), [sorted(x) for x in items]]
 
     return append_columns(docs, column, FIELDS, compute)
@@ -162,12 +184,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, column: str = "text
     without words never occurs, repeated items count once by id, and an empty
     benchmark hits nothing. The new columns replace input columns of their name.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text"))
+    items = (benchmark.where("text is not null").groupBy("text")
+             .agg(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("ids")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // block_bytes) or 1
     scans = []
     for i in range(n):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == i).collect()
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(n)) == i).select("ids", "text").collect()
         scans.append(_scan(docs, column, ItemIndex.build([tuple(r) for r in rows], span, gram)))
     if n == 1:
         return scans[0]

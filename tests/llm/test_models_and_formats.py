@@ -137,3 +137,14 @@ def test_salvage_inside_a_member():
     broken = bytearray(zlib.compress(b"".join(records), wbits=31))
     broken[-8] ^= 1  # the checksum
     assert ids(bytes(broken) + gzip.compress(records[0])) == ["0", "1", "2", "3", None, "0"]
+
+
+def test_long_conversation(spark):
+    # made-up turns without a conversation id, all of one conversation
+    turns = spark.range(30_000).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+                                       F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role"),
+                                       F.concat(F.lit("t"), F.col("id").cast("string")).alias("text"))
+    done = format_conversations(turns)
+    row = done.select(read_turns(F.col("formatted")).alias("turns"), read_learned(F.col("formatted"), F.col("loss")).alias("learned")).first()
+    assert [t["text"] for t in row["turns"]] == [f"t{i}" for i in range(30_000)]
+    assert row["learned"] == "".join(f"t{i}" for i in range(30_000) if i % 3)

@@ -57,6 +57,14 @@ def test_overlap(spark, rows):
     assert benchmark_overlap(docs.limit(0), bench).count() == 0
 
 
+def test_repetitive_texts_take_no_longer(spark):
+    """Every place of the text matches every place of the item."""
+    docs = spark.createDataFrame([(1, "la " * 300_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(f"i{i}", "la " * 3_000) for i in range(3)], "item_id string, text string")
+    row = benchmark_overlap(docs, items).select("n_words", F.size("hit_words"), "items").first()
+    assert tuple(row) == (300_000, 300_000, ["i0", "i1", "i2"])
+
+
 def test_near_duplicates(spark, rows):
     def simhash(text):
         words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
