@@ -46,13 +46,15 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: s
     tasks, nothing is shuffled, unless ``lexicon`` (stored, as it is read twice)
     has over ``most_broadcast`` terms of 8 bytes: then the terms are.
     """
-    # the empty term, which no subset holds, keeps texts without kept terms and brings the text's own hash
-    terms = F.array_union(distinct_terms(F.col(column)), F.array(F.lit("")))
+    # The empty term, which no subset holds, keeps texts without kept terms and brings the text's own hash.
+    # Both hashes are taken before the terms become rows, which would carry the whole text along otherwise.
+    row = lambda term, text: F.struct(F.xxhash64(term).alias("_term"), text.alias("_text"))
+    rows = F.concat(F.transform(F.filter(distinct_terms(F.col(column)), lambda t: t != ""), lambda t: row(t, F.lit(None).cast("long"))),
+                    F.array(row(F.lit(""), F.xxhash64(F.coalesce(column, F.lit(""))))))
     kept = lexicon.select(F.col("term").alias("_kept")).union(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
     if lexicon.count() <= most_broadcast:
         kept = F.broadcast(kept)
-    found = (texts.select(*keys, F.xxhash64(F.coalesce(column, F.lit(""))).alias("_text"), F.explode(terms).alias("term"))
-             .select(*keys, F.when(F.col("term") == "", F.col("_text")).alias("_text"), F.xxhash64("term").alias("_term"))
+    found = (texts.select(*keys, F.inline(rows))
              .join(kept, F.col("_term") == F.col("_kept"))
              .groupBy(*keys).agg(F.max("_text").alias("_text"),
                                  F.sort_array(F.collect_list(F.when(F.col("_text").isNull(), F.col("_term")))).alias("_terms")))

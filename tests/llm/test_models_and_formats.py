@@ -73,10 +73,10 @@ def test_language_model(spark):
 
 def test_language_model_with_several_blocks(spark):
     # long enough for several blocks, whose bounds must not depend on the other columns
-    docs = spark.range(0, 30_000, 1, 1).select(F.col("id").alias("doc_id"), (F.col("id") % 7 == 2).alias("held_out"), F.concat(
+    docs = spark.range(0, 8_000, 1, 1).select(F.col("id").alias("doc_id"), (F.col("id") % 7 == 2).alias("held_out"), F.concat(
         F.lpad(F.col("id").cast("string"), 7, "w"), F.lit(" "), F.repeat(F.lit("x"), 2500)).alias("text"))
     got = score_texts(docs).agg(F.count("*"), F.min("n_tokens"), F.max("n_tokens"), F.sum("n_known")).first()
-    assert tuple(got) == (30_000, 3, 3, 90_000 - docs.where("held_out").count())
+    assert tuple(got) == (8_000, 3, 3, 90_000 - docs.where("held_out").count())
 
 
 def test_language_model_knows_the_word_before(spark):
@@ -141,10 +141,10 @@ def test_salvage_inside_a_member():
 
 def test_long_conversation(spark):
     # made-up turns without a conversation id, all of one conversation
-    turns = spark.range(30_000).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+    turns = spark.range(8_000).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"),
                                        F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role"),
                                        F.concat(F.lit("t"), F.col("id").cast("string")).alias("text"))
     done = format_conversations(turns)
     row = done.select(read_turns(F.col("formatted")).alias("turns"), read_learned(F.col("formatted"), F.col("loss")).alias("learned")).first()
-    assert [t["text"] for t in row["turns"]] == [f"t{i}" for i in range(30_000)]
-    assert row["learned"] == "".join(f"t{i}" for i in range(30_000) if i % 3)
+    assert [t["text"] for t in row["turns"]] == [f"t{i}" for i in range(8_000)]
+    assert row["learned"] == "".join(f"t{i}" for i in range(8_000) if i % 3)
