@@ -142,18 +142,33 @@ def test_disclosing_terms_are_marked_everywhere(spark):
 
 
 def test_fingerprints(spark, rows):
-    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
+    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text").distinct()
     lexicon = learn_band(docs, most=0.9)
     got = fingerprint(docs, lexicon, ["doc_id"]).collect()
-    assert len(got) == len({r[0] for r in rows})
-    by_id, text = {r["doc_id"]: r["prints"] for r in got}, {r[0]: r[1] for r in rows}
-    assert all(by_id[60 + i] == by_id[i % 3] for i in range(20))
-    assert set(by_id[80]) == set(by_id[81]) == {None} and text[80] is None
-    pair = spark.createDataFrame([([1, None, 3], [1, None, 4]), ([None], [None])], "a array<int>, b array<int>")
+    assert sorted(got) == sorted(fingerprint(docs, lexicon, ["doc_id"], most_broadcast=0).collect())
+    by_id, texts = {r["doc_id"]: r["prints"] for r in got}, {r[0]: r[1] or "" for r in rows}
+    assert len(got) == len(by_id) == len(texts)
+    assert all(by_id[60 + i] == by_id[i % 3] for i in range(20)) and by_id[80] == by_id[81] != by_id[83]
+    # brute force: which terms are kept, and which subset each of them falls into
+    terms = {i: set(re.split(r"\s+", t.lower())) - {""} for i, t in texts.items()}
+    n = {t: sum(t in some for some in terms.values()) for t in set().union(*terms.values())}
+    kept = {i: sorted((h + 2 ** 63) % 2 ** 64 - 2 ** 63 for h in (xxhash.xxh64_intdigest(t, 42) for t in some
+                      if 2 <= n[t] <= 0.9 * len(texts))) for i, some in terms.items()}
+    for i, some in kept.items():
+        subsets = {0: some} if some else {0: texts[i]}
+        for h in some:
+            for subset, member in ((33 + (h >> 58), True), (65 + h % 256, h % 256 < 24), (89 + (h >> 8) % 1024, (h >> 8) % 1024 < 24)):
+                if member:
+                    subsets.setdefault(subset, []).append(h)
+        assert sorted(p >> 32 for p in by_id[i]) == sorted(subsets)
+        for j in kept:
+            if kept[j]:
+                assert (by_id[i][0] == by_id[j][0]) == (some == kept[j])
+    pair = spark.createDataFrame([([1, 3 << 32], [1, 3 << 32 | 4]), ([5], [5])], "a array<long>, b array<long>")
     assert [r[0] for r in pair.select(likeness(F.col("a"), F.col("b"))).collect()] == [0.5, 1.0]
 
 
 def test_every_kept_term_is_in_a_subset(spark):
     docs = spark.createDataFrame([(i, f"term{i // 2}") for i in range(200)], "doc_id long, text string")
     got = fingerprint(docs, learn_band(docs), ["doc_id"]).collect()
-    assert len(got) == 200 and all(any(p is not None for p in r["prints"][1:]) for r in got)
+    assert len(got) == 200 and all(any(p >> 32 for p in r["prints"]) for r in got)
