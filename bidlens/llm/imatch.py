@@ -67,33 +67,36 @@ def _sparse(terms: Column, density: int, count: int, bit: int, first: int) -> Co
 
 
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], column: str = "text",
-                most_broadcast: int = 2_000_000) -> DataFrame:
-    """(``keys``, ``prints``): a number for the whole lexicon and for each of its
-    subsets of which a text has terms. Texts of equal keys must be equal. A text
-    without kept terms, null and empty included, has one print, of the text itself.
+                also: tuple[str, ...] = (), most_broadcast: int = 2_000_000) -> DataFrame:
+    """(``keys``, ``also``, ``prints``): a number for the whole lexicon and for each of its
+    subsets of which a text has terms. Rows of equal keys must be equal in their
+    texts and the columns in ``also``, which are only carried along. A text without kept 
+    terms, null and empty included, has one print, of the text itself.
 
     Where the ``keys`` include the columns by which ``texts`` are dealt to
     tasks, nothing is shuffled, unless ``lexicon`` (stored, as it is read twice)
     has over ``most_broadcast`` terms of 8 bytes: then the terms are.
     """
-    # The empty term, which no subset holds, keeps texts without kept terms and brings the text's own hash.
+    # The empty term, which no subset holds, keeps texts without kept terms and brings all that the text has but once.
     kept = lexicon.select(F.col("term").alias("_kept")).union(lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
     if lexicon.count() <= most_broadcast:
         kept = F.broadcast(kept)
     text = F.coalesce(column, F.lit(""))
-    found = (texts.select(*keys, F.xxhash64(text).alias("_text"), F.array_union(distinct_terms(text), F.array(F.lit(""))).alias("_all"))
-             .select(*keys, "_text", F.explode_outer("_all").alias("_term"))
-             .select(*keys, F.when(F.col("_term") == "", F.col("_text")).alias("_text"), F.xxhash64("_term").alias("_term"))
+    found = (texts.select(*keys, F.struct(F.xxhash64(text).alias("_text"), *also).alias("_once"),
+                          F.array_union(distinct_terms(text), F.array(F.lit(""))).alias("_all"))
+             .select(*keys, "_once", F.explode_outer("_all").alias("_term"))
+             .select(*keys, F.when(F.col("_term") == "", F.col("_once")).alias("_once"), F.xxhash64("_term").alias("_term"))
              .join(kept, F.col("_term") == F.col("_kept"))
-             .groupBy(*keys).agg(F.max("_text").alias("_text"),
-                                 F.collect_list(F.when(F.col("_text").isNull(), F.col("_term"))).alias("_terms")))
+             .groupBy(*keys).agg(F.max("_once").alias("_once"),
+                                 F.collect_list(F.when(F.col("_once").isNull(), F.col("_term"))).alias("_terms")))
     first, sparse = (1 << DENSE_BITS) + 1, []
     for density, count, bit in SPARSE:
         sparse.append((density, count, bit, first))
         first += count
     prints = _with(F.sort_array("_terms"), lambda terms: F.concat(
         F.array(_print(F.lit(0), terms)), _dense(terms), *[_sparse(terms, *of) for of in sparse]))
-    return found.select(*keys, F.when(F.size("_terms") > 0, prints).otherwise(F.array(_print(F.lit(0), F.col("_text")))).alias("prints"))
+    alone = F.array(_print(F.lit(0), F.col("_once._text")))
+    return found.select(*keys, *[F.col(f"_once.{c}") for c in also], F.when(F.size("_terms") > 0, prints).otherwise(alone).alias("prints"))
 
 
 def likeness(a: Column, b: Column) -> Column:
