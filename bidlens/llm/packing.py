@@ -13,7 +13,6 @@ from __future__ import annotations
 import itertools
 import json
 import os
-from array import array
 from collections import deque
 from functools import cached_property, lru_cache
 
@@ -30,10 +29,17 @@ CLASSES = 32
 DEEPEST = 4
 
 
-# Words of these characters are split here as the tokenizer would split them;
-# it takes the others, and those that may hold a special token, as they are.
-PLAIN = regex.compile(r"[!-~\u00A1-\u017F]+")
-RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Letter, digit and symbol runs as the tokenizer splits them, and the line ends
+# that part the words. The tokenizer itself takes words that ``_unusual`` marks.
+RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
+
+
+def _unusual(data: np.ndarray) -> np.ndarray:
+    """Marks UTF-8 bytes of characters other than ``!-~`` and U+00A1 to U+017F,
+    and starts of what may be a special token."""
+    marked = (data < 0x21) | (data == 0x7F) | (data >= 0xC6)
+    marked[:-1] |= (data[:-1] == 0xC2) & (data[1:] <= 0xA0) | (data[:-1] == ord("<")) & (data[1:] == ord("|"))
+    return marked
 
 
 def _byte_characters() -> dict[int, str]:
@@ -58,64 +64,83 @@ class WordTokenizer:
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.characters = _byte_characters()
+        del self.characters[ord(" ")]  # parts the runs
         self.end_id, self.most_words = end_id, most_words
-        self._clear()
+        self._clear_runs()
+        self._clear_words()
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer as it is, for the few words that are not plain."""
         return Tokenizer.from_str(self.definition)
 
-    def _clear(self) -> None:
-        self.runs: dict[str, array] = {}
-        self.index: dict[int, int] = {}  # by the hash of a word
+    def _clear_runs(self) -> None:
+        self.runs = {"\n": 0}
+        self.run_ids, self.run_starts, self.run_counts = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _clear_words(self) -> None:
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes, and where their words stand below
         # entry 0 stands for the end of a text
-        self.ids, self.starts, self.counts = array("I", [self.end_id]), array("q", [0]), array("q", [1])
+        self.ids, self.starts, self.counts = np.array([self.end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
     def _merge(self, runs: list[str]) -> None:
-        """Ids of letter, digit and symbol runs, many in one call."""
-        shown = [r.encode().decode("latin-1").translate(self.characters) for r in runs]
-        lines = [" ".join(shown[i:i + 100]) for i in range(0, len(shown), 100)]
+        """Learns the ids of runs, many in one call."""
+        lines = [" ".join(runs[i:i + 100]).encode().decode("latin-1").translate(self.characters) for i in range(0, len(runs), 100)]
         ids = np.array([i for e in self.merger.encode_batch_fast(lines, add_special_tokens=False)
                         for i in e.ids], np.uint32)
-        ends = (np.flatnonzero(self.last[ids]) + 1).tolist()
-        data = array("I", ids.tobytes())
-        for run, start, end in zip(runs, [0, *ends], ends, strict=False):
-            self.runs[run] = data[start:end]
-
-    def _learn(self, keys: list[int], words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        split = [RUNS.findall(t.lower()) if PLAIN.fullmatch(t) and "<|" not in t else None for t in texts]
-        new = {r for runs in split if runs for r in runs}.difference(self.runs)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if ends.size != len(runs):
+            raise ValueError("the tokenizer does not mark the end of every word")
+        self.runs.update(zip(runs, range(len(self.runs), len(self.runs) + len(runs))))
+        self.run_starts = np.r_[self.run_starts, self.run_ids.size + np.r_[0, ends[:-1]]]
+        self.run_counts = np.r_[self.run_counts, np.diff(ends, prepend=0)]
+        self.run_ids = np.r_[self.run_ids, ids]
+
+    def _add(self, hashes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+        known, place = np.r_[self.known, hashes], np.r_[self.place, self.starts.size + np.arange(hashes.size)]
+        order = np.argsort(known)
+        self.known, self.place = known[order], place[order]
+        self.starts = np.r_[self.starts, self.ids.size + np.cumsum(counts) - counts]
+        self.counts, self.ids = np.r_[self.counts, counts], np.r_[self.ids, ids]
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Learns the words at ``starts`` in ``data``."""
+        marked = np.r_[0, np.cumsum(_unusual(data))]
+        odd = marked[starts + lengths] > marked[starts]
+        if odd.any():
+            texts = [data[a:a + n].tobytes().decode() for a, n in zip(starts[odd].tolist(), lengths[odd].tolist())]
+            found = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+            self._add(hashes[odd], np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found]))
+            hashes, starts, lengths = hashes[~odd], starts[~odd], lengths[~odd]
+        if not hashes.size:
+            return
+        lines = np.full(int(lengths.sum()) + lengths.size, ord("\n"), np.uint8)  # a word in each
+        lines[spread(np.cumsum(lengths + 1) - lengths - 1, lengths)] = data[spread(starts, lengths)]
+        runs = RUNS.findall(lines.tobytes().decode().lower())
+        if len(self.runs) > self.most_words:
+            self._clear_runs()
+        new = set(runs).difference(self.runs)
         if new:
             self._merge(list(new))
-        for key, text, runs in zip(keys, texts, split):
-            self.index[key] = len(self.starts)
-            self.starts.append(len(self.ids))
-            if runs is None:
-                self.ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
-            else:
-                for run in runs:
-                    self.ids.extend(self.runs[run])
-            self.counts.append(len(self.ids) - self.starts[-1])
+        of = np.fromiter(map(self.runs.__getitem__, runs), np.int64, len(runs))
+        counts = self.run_counts[of]
+        self._add(hashes, self.run_ids[spread(self.run_starts[of], counts)], np.diff(np.cumsum(counts)[of == 0], prepend=0))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text, then the end id."""
         words = find_words(texts, word_bytes(SPACES), fold=False)
-        if len(self.index) > self.most_words:
-            self._clear()
+        if self.known.size > self.most_words:
+            self._clear_words()
         distinct, first, of = np.unique(words.hashes, return_index=True, return_inverse=True)
-        known = self.index
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in known]
-        starts, lengths = words.starts[first[new]].tolist(), words.lengths[first[new]].tolist()
-        self._learn([keys[i] for i in new], [words.data[a:a + n].tobytes() for a, n in zip(starts, lengths)])
-        at = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))[of]
+        new = first[~np.isin(distinct, self.known, assume_unique=True)]
+        if new.size:
+            self._learn(words.hashes[new], words.data, words.starts[new], words.lengths[new])
+        at = self.place[np.searchsorted(self.known, distinct)][of]
         at = np.insert(at, words.offsets[1:], 0)
         ends = words.offsets[1:] + np.arange(1, len(texts) + 1)
-        count = np.array(self.counts)[at]
+        count = self.counts[at]
         upto = np.cumsum(count)
-        ids = np.array(self.ids)[spread(np.array(self.starts)[at], count)]
+        ids = self.ids[spread(self.starts[at], count)]
         return np.split(ids, upto[ends[:-1] - 1])
 
 
