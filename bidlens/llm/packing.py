@@ -86,8 +86,9 @@ class WordTokenizer:
     def _merge(self, runs: list[str]) -> None:
         """Learns the ids of runs, many in one call."""
         lines = [" ".join(runs[i:i + 100]).encode().decode("latin-1").translate(self.characters) for i in range(0, len(runs), 100)]
-        ids = np.array([i for e in self.merger.encode_batch_fast(lines, add_special_tokens=False)
-                        for i in e.ids], np.uint32)
+        # the tokenizer's own results take over 100 bytes a token, so a few lines at a time
+        ids = np.concatenate([np.array([i for e in self.merger.encode_batch_fast(lines[at:at + 100], add_special_tokens=False)
+                                        for i in e.ids], np.uint32) for at in range(0, len(lines), 100)])
         ends = np.flatnonzero(self.last[ids]) + 1
         if ends.size != len(runs):
             raise ValueError("the tokenizer does not mark the end of every word")
@@ -271,7 +272,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, column: str = "text", key: s
         first = TaskContext.get().partitionId() << 40
         keys, texts, held = [], [], 0
         for batch in batches:
-            for part in byte_slices(batch, "text", 4 << 20):
+            for part in byte_slices(batch, "text"):
                 found = words.encode(part.column("text"))
                 keys.append(part.column(0))
                 texts += found
