@@ -60,9 +60,11 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def preview_bids(bids: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` distinct bids with the smallest bid_id (a top-k: each task
-    keeps its n smallest, then they are merged)."""
-    return bids.select(*BID_COLUMNS).dropDuplicates([EVENT_ID]).orderBy(EVENT_ID).limit(n)
+    """The ``n`` distinct bids with the smallest bid_id. The ids are found
+    first, so that only the rows of those n are shuffled and sorted."""
+    ids = bids.select(F.col(EVENT_ID).alias("_id")).distinct().orderBy("_id").limit(n)
+    rows = bids.select(*BID_COLUMNS).join(F.broadcast(ids), F.col(EVENT_ID).eqNullSafe(F.col("_id")), "left_semi")
+    return rows.dropDuplicates([EVENT_ID]).orderBy(EVENT_ID).limit(n)
 
 
 def approx_bidder_diversity(bids: DataFrame, lg_config_k: int = 14) -> DataFrame:
