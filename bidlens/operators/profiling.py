@@ -40,12 +40,13 @@ def null_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, data_type, n_rows, n_distinct_rows) for every
     column of every table. Column names and types come from the schemas; the
-    two counts are aggregations over the data."""
+    two counts are aggregations over the data. Rows are dealt out before equal
+    ones are looked for, so that no task holds all rows of an input split."""
     spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
         n_rows = df.select(F.count(F.lit(1))).scalar()
-        n_distinct = df.distinct().select(F.count(F.lit(1))).scalar()
+        n_distinct = df.repartition(*df.columns).distinct().select(F.count(F.lit(1))).scalar()
         meta = F.inline(F.array(*[
             F.struct(F.lit(f.name).alias("column_name"),
                      F.lit(f.dataType.simpleString()).alias("data_type"))
