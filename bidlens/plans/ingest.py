@@ -52,7 +52,8 @@ def validate_bids(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         bid.alias(EVENT_ID), F.col(ENTITY).cast("string"),
         *[F.col(c).cast("string") for c in ["auction", "merchandise", "device"]],
         tm.alias(TIME), *[F.col(c).cast("string") for c in ["country", "ip", "url"]])
-    return typed.dropDuplicates([EVENT_ID]), quarantine
+    # Dealt out first: copies would else be looked for in every input split, too, which sorts it whole in memory.
+    return typed.repartition(EVENT_ID).dropDuplicates([EVENT_ID]), quarantine
 
 
 def ingest_bids(spark: SparkSession, root: str, out_dir: str | None = None,

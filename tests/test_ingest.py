@@ -7,8 +7,8 @@ from __future__ import annotations
 import os
 import tempfile
 
-from bidlens.plans.ingest import ingest_bids, validate_rosters
-from bidlens.schema import LABELLED_SCHEMA, SCORING_SCHEMA
+from bidlens.plans.ingest import ingest_bids, validate_bids, validate_rosters
+from bidlens.schema import BID_SCHEMA, LABELLED_SCHEMA, SCORING_SCHEMA
 
 ROWS = [
     "1,b1,a1,mobile,phone1,100,us,1.2.3.4,u1",
@@ -56,3 +56,11 @@ def test_roster_conflicts_are_quarantined(spark):
     assert sorted((r["bidder_id"], r["roster"]) for r in clean.collect()) == [
         ("v", "scoring"), ("x", "labelled")]
     assert {r["bidder_id"] for r in quarantine.collect()} == {"y", "z", "w"}
+
+
+def test_copies_are_dealt_out_before_they_are_dropped(spark):
+    raw = spark.createDataFrame([(1, "A", "a", "m", "d", 5, "us", "i", "u")] * 3, BID_SCHEMA)
+    clean, _ = validate_bids(raw)
+    assert clean.count() == 1
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]
