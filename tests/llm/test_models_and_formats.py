@@ -76,7 +76,7 @@ def test_language_model_with_several_blocks(spark):
     docs = spark.range(0, 8_000, 1, 1).select(F.col("id").alias("doc_id"), (F.col("id") % 7 == 2).alias("held_out"), F.concat(
         F.lpad(F.col("id").cast("string"), 7, "w"), F.lit(" "), F.repeat(F.lit("x"), 2500)).alias("text"))
     got = score_texts(docs).agg(F.count("*"), F.min("n_tokens"), F.max("n_tokens"), F.sum("n_known")).first()
-    assert tuple(got) == (8_000, 3, 3, 90_000 - docs.where("held_out").count())
+    assert tuple(got) == (8_000, 3, 3, 24_000 - docs.where("held_out").count())
 
 
 def test_language_model_knows_the_word_before(spark):
