@@ -12,6 +12,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from bidlens.models.blocks import by_part, learned_rows, training_blocks
 from bidlens.models.boosting import BaggedBoostingLearner, bin_edges
 from bidlens.models.crossfit import cross_fit
 from bidlens.models.kernel_svm import AdaBoostLearner, KernelSvmLearner
@@ -150,3 +151,16 @@ def test_boosting_takes_one_class_and_constant_features(spark):
     rows = table(spark, np.ones((30, 3)), np.zeros(30))
     scores = BaggedBoostingLearner(rounds=2, bags=2).fit(rows).score(rows, "s_").select("s_prob").collect()
     assert all(0 <= r[0] < 0.1 for r in scores)
+
+
+def test_folds_share_their_stored_rows(spark, planted):
+    data = planted[0].withColumn("fold", F.when(F.col("bidder_id") > "e0004", F.pmod(F.hash("bidder_id"), F.lit(5))))
+    sizes = {r["fold"]: r["count"] for r in data.groupBy("fold").count().collect()}
+    folds = [0, 1, 2, 3, 4, None]
+    blocks = training_blocks(data, folds, "features", F.array(F.lit(1.0)), lambda x: {"x": x}, block_rows=100)
+    assert sum(len(r["label"]) // 8 for r in blocks.collect()) == 300
+    learned = dict.fromkeys(range(6), 0)
+    for row in by_part(blocks, 6).collect():
+        learned[row["part"]] += learned_rows(row.asDict()).size
+    # the five bidders without a fold are learned from where nothing is left out
+    assert sizes[None] == 5 and learned == {i: 300 if k is None else 295 - sizes[k] for i, k in enumerate(folds)}
